@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.plans import analyses
+from crashframe.plans import analyses, profiling
 from crashframe.sources.tables import read_table, read_tables
 
 
@@ -80,3 +80,96 @@ def top_speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five makes with most speeding charges within common colours and states."""
     t = read_tables(spark, tables_dir, ("units", "persons", "charges"))
     return analyses.top_speeding_makes(t["units"], t["persons"], t["charges"])
+
+
+# --- profiling ---------------------------------------------------------------
+
+
+def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: total rows, distinct rows and exact duplicate rows."""
+    return profiling.duplicate_audit_report(read_tables(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every column of every table holding NULLs."""
+    return profiling.null_profile_report(read_tables(spark, tables_dir))
+
+
+def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per charges column, distinct rows holding NULL or ''."""
+    return profiling.missing_profile(_t(spark, tables_dir, "charges"))
+
+
+def value_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values of every label and flag column of units and persons."""
+    return profiling.value_domains_report(read_tables(spark, tables_dir, ("units", "persons")))
+
+
+def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values of every column of every table, NULL counted as one."""
+    return profiling.column_cardinality_report(read_tables(spark, tables_dir))
+
+
+def type_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each column's type and how many of its values look like whole numbers."""
+    return profiling.type_audit_report(read_tables(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per table with duplicates, grain violations and NULL-holding columns."""
+    return profiling.quality_report(read_tables(spark, tables_dir))
+
+
+def charge_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges filed more than twice for one person and charge text."""
+    return profiling.charge_repeats(_t(spark, tables_dir, "charges"))
+
+
+def charge_repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct charges rows behind charges filed more than twice."""
+    return profiling.charge_repeat_rows(_t(spark, tables_dir, "charges"))
+
+
+def damage_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes with more than three property-damage rows."""
+    return profiling.damage_repeats(_t(spark, tables_dir, "damages"))
+
+
+def endorsement_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units with more than three endorsement rows."""
+    return profiling.endorsement_repeats(_t(spark, tables_dir, "endorsements"))
+
+
+def charged_units_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes whose charges name more than two distinct units."""
+    return profiling.charged_units_per_crash(_t(spark, tables_dir, "charges"))
+
+
+def charged_persons_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes whose charges name more than two distinct person numbers."""
+    return profiling.charged_persons_per_crash(_t(spark, tables_dir, "charges"))
+
+
+def charges_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons charged with more than one distinct charge text."""
+    return profiling.charges_per_person(_t(spark, tables_dir, "charges"))
+
+
+def restrictions_per_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units with more than one distinct licence restriction."""
+    return profiling.restrictions_per_unit(_t(spark, tables_dir, "restrictions"))
+
+
+def persons_per_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units with more than one person number."""
+    return profiling.persons_per_unit(_t(spark, tables_dir, "persons"))
+
+
+def unit_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit keys on more than one distinct units row."""
+    return profiling.unit_grain_check(_t(spark, tables_dir, "units"))
+
+
+def unit_grain_ignoring_damage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit keys repeated once the damage-area columns are ignored."""
+    return profiling.unit_grain_ignoring_damage_areas(_t(spark, tables_dir, "units"))
