@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.plans import analyses, profiling
+from crashframe.plans import analyses, insights, profiling
 from crashframe.sources.tables import read_table, read_tables
 
 
@@ -173,3 +173,154 @@ def unit_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unit_grain_ignoring_damage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit keys repeated once the damage-area columns are ignored."""
     return profiling.unit_grain_ignoring_damage_areas(_t(spark, tables_dir, "units"))
+
+
+# --- safety reports ----------------------------------------------------------
+
+
+def crash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per crash with its counts from every table."""
+    t = read_tables(spark, tables_dir, ("units", "persons", "charges", "damages", "endorsements", "restrictions"))
+    return insights.crash_summary(t["units"], t["persons"], t["charges"], t["damages"], t["endorsements"], t["restrictions"])
+
+
+def units_per_crash_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many crashes involve one, two, three or more units."""
+    return insights.units_per_crash_histogram(_t(spark, tables_dir, "units"))
+
+
+def oversized_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes with implausibly many units."""
+    return insights.oversized_crashes(_t(spark, tables_dir, "units"))
+
+
+def crash_severity_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each crash's most severe outcome."""
+    return insights.crash_severity_levels(_t(spark, tables_dir, "units"))
+
+
+def make_casualty_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make: units, crashes, injuries and deaths."""
+    return insights.make_casualty_profile(_t(spark, tables_dir, "units"))
+
+
+def contributing_factor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units naming each contributing factor."""
+    return insights.contributing_factor_counts(_t(spark, tables_dir, "units"))
+
+
+def hit_and_run_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of units fleeing the scene per body style."""
+    return insights.hit_and_run_by_body_style(_t(spark, tables_dir, "units"))
+
+
+def repeat_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, by VIN, found in more than one crash."""
+    return insights.repeat_vehicles(_t(spark, tables_dir, "units"))
+
+
+def model_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and deaths per model year."""
+    return insights.model_year_profile(_t(spark, tables_dir, "units"))
+
+
+def state_make_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and deaths per plate state and make with subtotals."""
+    return insights.state_make_rollup(_t(spark, tables_dir, "units"))
+
+
+def top_makes_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three makes with most units in each plate state."""
+    return insights.top_makes_per_state(_t(spark, tables_dir, "units"))
+
+
+def damage_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per worst damage level."""
+    return insights.damage_level_distribution(_t(spark, tables_dir, "units"))
+
+
+def emergency_responder_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emergency-responder units per body style, with fatal crashes."""
+    return insights.emergency_responder_units(_t(spark, tables_dir, "units"))
+
+
+def first_harmful_event_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes, units and deaths per first harmful event."""
+    return insights.first_harmful_event_outcomes(_t(spark, tables_dir, "units"))
+
+
+def unit_count_inconsistencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units whose injury total differs from its parts."""
+    return insights.unit_count_inconsistencies(_t(spark, tables_dir, "units"))
+
+
+def person_factor_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons and deaths by protective and test attributes."""
+    return insights.person_factor_fatality(_t(spark, tables_dir, "persons"))
+
+
+def motorcycle_helmet_fatalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Motorcycle riders and deaths by helmet use."""
+    t = read_tables(spark, tables_dir, ("units", "persons"))
+    return insights.motorcycle_helmet_fatalities(t["units"], t["persons"])
+
+
+def age_band_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons by ten-year age band and injury severity."""
+    return insights.age_band_severity(_t(spark, tables_dir, "persons"))
+
+
+def death_hour_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons who died, by hour of death."""
+    return insights.death_hour_distribution(_t(spark, tables_dir, "persons"))
+
+
+def drug_category_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons, drug-positive persons and deaths per drug category."""
+    return insights.drug_category_outcomes(_t(spark, tables_dir, "persons"))
+
+
+def unlicensed_driver_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per make, units driven by an unlicensed person."""
+    t = read_tables(spark, tables_dir, ("units", "persons"))
+    return insights.unlicensed_driver_makes(t["units"], t["persons"])
+
+
+def body_style_ethnicity_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-person pairs by body style and ethnicity."""
+    t = read_tables(spark, tables_dir, ("units", "persons"))
+    return insights.body_style_ethnicity_crosstab(t["units"], t["persons"])
+
+
+def alcohol_evidence_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of unit alcohol factors and person alcohol tests."""
+    t = read_tables(spark, tables_dir, ("units", "persons"))
+    return insights.alcohol_evidence_agreement(t["units"], t["persons"])
+
+
+def speeding_by_licence_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons charged with speeding per licence state."""
+    t = read_tables(spark, tables_dir, ("charges", "persons"))
+    return insights.speeding_by_licence_state(t["charges"], t["persons"])
+
+
+def licence_condition_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and fatal units per licence endorsement and restriction."""
+    t = read_tables(spark, tables_dir, ("endorsements", "restrictions", "units"))
+    return insights.licence_condition_outcomes(t["endorsements"], t["restrictions"], t["units"])
+
+
+def charge_text_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges and charged persons per charge text."""
+    return insights.charge_text_counts(_t(spark, tables_dir, "charges"))
+
+
+def property_damage_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes per kind of damaged property."""
+    return insights.property_damage_kinds(_t(spark, tables_dir, "damages"))
+
+
+def fatal_crash_property(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of damaged property in fatal crashes."""
+    t = read_tables(spark, tables_dir, ("units", "damages"))
+    return insights.fatal_crash_property(t["units"], t["damages"])
