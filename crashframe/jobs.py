@@ -10,8 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.plans import analyses, insights, profiling
-from crashframe.sources.tables import read_table, read_tables
+from crashframe.plans import (
+    analyses,
+    approximate,
+    insights,
+    linkage,
+    profiling,
+    risk,
+    summary,
+    typed,
+    views,
+)
+from crashframe.schema import CHARGES, UNITS
+from crashframe.session import new_work_dir
+from crashframe.sources.csv import read_csv_typed, write_csv
+from crashframe.sources.sinks import output_format, read_result, write_result
+from crashframe.sources.tables import read_table, read_tables, stream_source
+from crashframe.streaming import pipelines
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -324,3 +339,147 @@ def fatal_crash_property(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kinds of damaged property in fatal crashes."""
     t = read_tables(spark, tables_dir, ("units", "damages"))
     return insights.fatal_crash_property(t["units"], t["damages"])
+
+
+# --- summary, integrity and approximate reports ------------------------------
+
+
+def answer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline answers of the ten analyses as one long table."""
+    t = read_tables(spark, tables_dir, ("units", "persons", "charges", "damages"))
+    return summary.answer_summary(t["units"], t["persons"], t["charges"], t["damages"])
+
+
+def orphan_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose parent record is missing, per child table.
+
+    The orphan rows of each child table are written aside for review below
+    the checkpoint folder; the report counts what was written.
+    """
+    tables = read_tables(spark, tables_dir)
+    review = new_work_dir(spark, "orphan-rows")
+    written = {}
+    for child, orphans in profiling.orphan_rows(tables).items():
+        orphans.write.mode("overwrite").parquet(f"{review}/{child}")
+        written[child] = spark.read.parquet(f"{review}/{child}")
+    return profiling.orphan_rows_report(tables, written)
+
+
+def approx_crashes_per_licence_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct crashes per driver licence state."""
+    return approximate.approx_crashes_per_licence_state(_t(spark, tables_dir, "persons"))
+
+
+def approx_distinct_vins_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct VINs per plate state."""
+    return approximate.approx_distinct_vins_per_state(_t(spark, tables_dir, "units"))
+
+
+def approx_top_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge texts holding a large share of all charges."""
+    return approximate.approx_top_charges(_t(spark, tables_dir, "charges"))
+
+
+def approx_age_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles per injury severity."""
+    return approximate.approx_age_quartiles(_t(spark, tables_dir, "persons"))
+
+
+# --- typed tables, linkage and risk -------------------------------------------
+
+
+def units_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed units table, written with its quarantine; returns the written table."""
+    units = _t(spark, tables_dir, "units")
+    paths = typed.store_typed(
+        typed.typed_units(units), typed.units_quarantine(units), new_work_dir(spark, "units-typed")
+    )
+    return spark.read.parquet(paths["table"])
+
+
+def persons_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed persons table, written with its quarantine; returns the written table."""
+    persons = _t(spark, tables_dir, "persons")
+    paths = typed.store_typed(
+        typed.typed_persons(persons), typed.persons_quarantine(persons), new_work_dir(spark, "persons-typed")
+    )
+    return spark.read.parquet(paths["table"])
+
+
+def vehicle_linked_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of crashes linked through shared vehicles."""
+    return linkage.vehicle_linked_crashes(_t(spark, tables_dir, "units"))
+
+
+def fatality_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of death of persons in odd crash ids, learnt from even crash ids."""
+    t = read_tables(spark, tables_dir, ("persons", "units"))
+    return risk.fatality_risk_scores(t["persons"], t["units"])
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def units_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams units into a de-duplicated table; returns the table once caught up."""
+    work = new_work_dir(spark, "units-stream")
+    source = stream_source(spark, tables_dir, "units")
+    pipelines.ingest_units(spark, source, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(UNITS).parquet(f"{work}/table")
+
+
+def charges_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams charges into a clean table and a quarantine; returns the clean table."""
+    work = new_work_dir(spark, "charges-stream")
+    source = stream_source(spark, tables_dir, "charges")
+    for query in pipelines.ingest_charges(
+        spark, source, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
+    ):
+        query.awaitTermination()
+    return spark.read.schema(CHARGES).parquet(f"{work}/table")
+
+
+def make_casualties_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running injuries and deaths per make over streamed units."""
+    work = new_work_dir(spark, "make-casualties-stream")
+    source = stream_source(spark, tables_dir, "units")
+    pipelines.make_casualties(spark, source, f"{work}/result", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def alcohol_zip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running alcohol-related crashes per driver ZIP over streamed units."""
+    work = new_work_dir(spark, "alcohol-zip-stream")
+    source = stream_source(spark, tables_dir, "units")
+    persons = _t(spark, tables_dir, "persons")
+    pipelines.alcohol_zips(spark, source, persons, f"{work}/result", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+# --- sinks and views ------------------------------------------------------------
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes two_wheeler_units as headed CSV and returns the rows read back."""
+    target = new_work_dir(spark, "csv-sink")
+    result = analyses.two_wheeler_units(_t(spark, tables_dir, "units"))
+    write_csv(result, target)
+    return read_csv_typed(spark, target, result.schema)
+
+
+def format_sink(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
+    """Writes top_ethnicity_by_body_style in the configured format and reads it back."""
+    fmt = output_format(fmt)
+    target = new_work_dir(spark, "format-sink")
+    result = analyses.top_ethnicity_by_body_style(
+        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "persons")
+    )
+    write_result(result, target, fmt)
+    return read_result(spark, target, fmt, result.schema)
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registers the tables and the ten results as views and queries them in SQL."""
+    tables = read_tables(spark, tables_dir)
+    views.register_views(spark, tables)
+    return spark.sql(views.VIEW_ROW_COUNTS_SQL)

@@ -268,3 +268,60 @@ def unit_grain_ignoring_damage_areas(units: DataFrame) -> DataFrame:
         units.drop("veh_dmag_area_1_id", "veh_dmag_area_2_id"), ["crash_id", "unit_nbr"]
     )
 
+
+
+# --- referential integrity ------------------------------------------------------
+
+#: Each child table, its parent table and the key that links them.
+PARENTS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "persons": ("units", ("crash_id", "unit_nbr")),
+    "charges": ("persons", ("crash_id", "unit_nbr", "prsn_nbr")),
+    "endorsements": ("units", ("crash_id", "unit_nbr")),
+    "restrictions": ("units", ("crash_id", "unit_nbr")),
+    "damages": ("units", ("crash_id",)),
+}
+
+
+def orphan_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per child table, its rows (repeats included) whose parent key is missing.
+
+    The parent side is reduced to distinct keys, one row per key, before the
+    anti-join; adaptive execution splits a child partition made large by a
+    bulk crash.
+    """
+    result = {}
+    for child, (parent, key) in PARENTS.items():
+        parent_keys = tables[parent].select(*key).distinct()
+        result[child] = tables[child].join(parent_keys, list(key), "left_anti")
+    return result
+
+
+def orphan_rows_report(
+    tables: Mapping[str, DataFrame], orphans: Mapping[str, DataFrame]
+) -> DataFrame:
+    """table_name, total_rows, orphan_rows for each child table.
+
+    ``orphans`` are the orphan rows per child, typically as written aside
+    for review and read back, so the anti-joins are not run twice.
+    """
+    zero = F.lit(0).cast("bigint")
+    parts = []
+    for child in PARENTS:
+        parts.append(
+            tables[child].agg(F.count(F.lit(1)).alias("total_rows")).select(
+                F.lit(child).alias("table_name"), "total_rows", zero.alias("orphan_rows")
+            )
+        )
+        parts.append(
+            orphans[child].agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+                F.lit(child).alias("table_name"), zero.alias("total_rows"), "orphan_rows"
+            )
+        )
+    return (
+        _union(parts)
+        .groupBy("table_name")
+        .agg(
+            F.sum("total_rows").cast("bigint").alias("total_rows"),
+            F.sum("orphan_rows").cast("bigint").alias("orphan_rows"),
+        )
+    )

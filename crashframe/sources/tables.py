@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashframe.schema import SCHEMAS, TABLE_NAMES
+from crashframe.sources.config import is_directory
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,3 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
     """The named crash tables (all six by default) as lazy DataFrames."""
     return {name: read_table(spark, tables_dir, name) for name in names}
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path for streaming the table ``name`` as arriving files.
+
+    A table stored as a folder of Parquet files streams from the folder.  A
+    table stored as one file becomes a glob matching exactly that file,
+    because the streaming file source lists folders and patterns only.
+    """
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return path
+    head, _, tail = path.rpartition("/")
+    return f"{head}/{tail[:-1]}[{tail[-1]}]"
