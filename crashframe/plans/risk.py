@@ -108,7 +108,10 @@ def fatality_risk_scores(persons: DataFrame, units: DataFrame) -> DataFrame:
     The model is fitted on persons of even crash ids; ``risk`` is the
     predicted probability of death.
     """
-    features = person_features(persons, units)
+    # Written once to the checkpoint folder: the indexers, the optimiser and
+    # the scoring pass then read stored rows instead of recomputing the
+    # per-person and per-unit aggregates and their join.
+    features = person_features(persons, units).checkpoint(eager=True)
     train = features.where(F.col("crash_id") % 2 == 0)
     score = features.where(F.col("crash_id") % 2 != 0)
     model = risk_pipeline().fit(train)
