@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import is_null_or_empty, whole_number_text
-from crashframe.operators.relational import key_fanout, repeated_keys
+from crashframe.operators.relational import key_fanout, null_safe_join, repeated_keys
 from crashframe.schema import GRAINS, type_name
 
 
@@ -164,15 +164,15 @@ def table_quality(df: DataFrame, grain: Sequence[str]) -> DataFrame:
 def charge_repeat_rows(charges: DataFrame, more_than: int = 2) -> DataFrame:
     """Distinct charges rows whose (person, charge) key has more than ``more_than`` rows.
 
-    Rows are first reduced to distinct rows with their multiplicity; the key
-    total is then a window sum over the few citation variants of a key.
+    Suspect keys come from an aggregate with map-side combining; the
+    distinct rows are then semi-joined to them with NULL-safe key equality
+    (a NULL charge is a key of its own).  A key holding a large share of the
+    rows is split across tasks by adaptive skew-join handling rather than
+    gathered into one window partition.
     """
     key = ["crash_id", "unit_nbr", "prsn_nbr", "charge"]
-    d = distinct_with_multiplicity(charges)
-    total = F.sum("_rows").over(Window.partitionBy(*key))
-    return d.withColumn("_key_rows", total).where(F.col("_key_rows") > more_than).select(
-        *charges.columns
-    )
+    suspects = repeated_keys(charges, key, more_than).select(*key)
+    return null_safe_join(charges.distinct(), suspects, key, "left_semi")
 
 
 # --- reports over the six crash tables --------------------------------------
