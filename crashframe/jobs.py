@@ -483,3 +483,13 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     views.register_views(spark, tables)
     return spark.sql(views.VIEW_ROW_COUNTS_SQL)
+
+
+def crash_unit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes and fatal crashes per combination of unit kinds."""
+    return insights.crash_unit_mix(_t(spark, tables_dir, "units"))
+
+
+def seat_restraint_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons and killed persons per seat position and restraint."""
+    return insights.seat_restraint_fatality(_t(spark, tables_dir, "persons"))

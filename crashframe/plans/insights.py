@@ -532,3 +532,40 @@ def fatal_crash_property(units: DataFrame, damages: DataFrame) -> DataFrame:
         .groupBy("property")
         .agg(_count("crashes"))
     )
+
+
+def crash_unit_mix(units: DataFrame) -> DataFrame:
+    """Crashes and fatal crashes per combination of unit kinds.
+
+    A crash's mix is the sorted set of its normalised ``unit_desc_id``
+    values joined with ' + ' (NULL and empty kinds left out; NULL when none
+    remain).  The set per crash is bounded by the number of unit kinds, and
+    it is built with partial aggregation, so a bulk crash with thousands of
+    units costs no more than any other.
+    """
+    kinds = units.select(
+        "crash_id",
+        F.when(normalize_label("unit_desc_id") != "", normalize_label("unit_desc_id")).alias("kind"),
+        (F.coalesce(F.col("death_cnt"), F.lit(0)) > 0).alias("fatal"),
+    )
+    per_crash = kinds.groupBy("crash_id").agg(
+        F.array_sort(F.collect_set("kind")).alias("kinds"), F.max("fatal").alias("fatal")
+    )
+    mix = F.when(F.size("kinds") > 0, F.array_join("kinds", " + "))
+    return per_crash.groupBy(mix.alias("unit_mix")).agg(
+        _count("crashes"), F.count_if("fatal").alias("fatal_crashes")
+    )
+
+
+def seat_restraint_fatality(persons: DataFrame) -> DataFrame:
+    """Persons and killed persons per normalised seat position and restraint."""
+    per_person = persons.groupBy(
+        normalize_label("prsn_occpnt_pos_id").alias("seat_position"),
+        normalize_label("prsn_rest_id").alias("restraint"),
+        *PERSON,
+    ).agg(F.max(F.coalesce(_killed(), F.lit(False))).alias("killed"))
+    return (
+        per_person.groupBy("seat_position", "restraint")
+        .agg(_count("persons"), F.count_if("killed").alias("killed"))
+        .withColumn("killed_share", F.col("killed") / F.col("persons"))
+    )

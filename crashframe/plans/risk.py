@@ -86,7 +86,7 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     ).drop("_age", "_damage")
 
 
-def risk_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
+def risk_pipeline(max_iter: int = 50, reg_param: float = 0.05) -> Pipeline:
     categories = list(PERSON_CATEGORIES + UNIT_CATEGORIES)
     indexed = [f"{c}_idx" for c in categories]
     encoded = [f"{c}_vec" for c in categories]

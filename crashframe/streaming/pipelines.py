@@ -141,7 +141,15 @@ def alcohol_zips(
     to the fixed persons table; the result at ``result`` (drvr_zip,
     crash_count) is rewritten after every batch.
     """
-    zips = persons.select(*UNIT_KEY, "drvr_zip").where(F.col("drvr_zip").isNotNull()).distinct()
+    # The fixed side is reduced to distinct (unit, ZIP) rows and stored once
+    # in the checkpoint folder before the stream starts, so a micro-batch
+    # reads those rows instead of re-scanning and de-duplicating persons.
+    zips = (
+        persons.select(*UNIT_KEY, "drvr_zip")
+        .where(F.col("drvr_zip").isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
+    )
     alcohol = read_stream(spark, source, UNITS, max_files_per_trigger).where(
         any_of([contains_ci("contrib_factr_1_id", "ALCOHOL"), contains_ci("contrib_factr_2_id", "ALCOHOL")])
     )
