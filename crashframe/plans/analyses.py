@@ -27,7 +27,9 @@ from crashframe.functions.expressions import (
 )
 from crashframe.operators.relational import (
     keep_frequent_values,
+    rank_slice,
     ranking_order,
+    top_k,
     top_per_group,
     with_rank,
 )
@@ -108,7 +110,7 @@ def _fatal_no_airbag_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
 def ranked_top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     counts = _fatal_no_airbag_counts(units, persons)
     order = ranking_order("pairs", "veh_make_id")
-    return with_rank(counts.orderBy(*order).limit(k), order, name="answer_rank")
+    return with_rank(top_k(counts, "pairs", "veh_make_id", k), order, name="answer_rank")
 
 
 def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
@@ -118,7 +120,7 @@ def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5)
     driver's own unit counts.  Column: veh_make_id.
     """
     counts = _fatal_no_airbag_counts(units, persons)
-    return counts.orderBy(*ranking_order("pairs", "veh_make_id")).limit(k).select("veh_make_id")
+    return top_k(counts, "pairs", "veh_make_id", k).select("veh_make_id")
 
 
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def _no_female_state_counts(persons: DataFrame) -> DataFrame:
 
 def ranked_top_state_no_female(persons: DataFrame, k: int = 1) -> DataFrame:
     order = ranking_order("crashes", "drvr_lic_state_id")
-    return with_rank(_no_female_state_counts(persons).orderBy(*order).limit(k), order, name="answer_rank")
+    return with_rank(top_k(_no_female_state_counts(persons), "crashes", "drvr_lic_state_id", k), order, name="answer_rank")
 
 
 def top_state_no_female(persons: DataFrame) -> DataFrame:
@@ -165,9 +167,7 @@ def top_state_no_female(persons: DataFrame) -> DataFrame:
     rows.  Column: drvr_lic_state_id.
     """
     counts = _no_female_state_counts(persons)
-    return counts.orderBy(*ranking_order("crashes", "drvr_lic_state_id")).limit(1).select(
-        "drvr_lic_state_id"
-    )
+    return top_k(counts, "crashes", "drvr_lic_state_id", 1).select("drvr_lic_state_id")
 
 
 def _make_casualty_totals(units: DataFrame) -> DataFrame:
@@ -183,8 +183,8 @@ def _make_casualty_totals(units: DataFrame) -> DataFrame:
 
 def ranked_makes_by_casualty_rank(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
     order = ranking_order("total_injuries_count", "veh_make_id")
-    ranked = _make_casualty_totals(units).orderBy(*order).limit(last).offset(first - 1)
-    return with_rank(ranked, order, name="answer_rank")
+    sliced = rank_slice(_make_casualty_totals(units), "total_injuries_count", "veh_make_id", first, last)
+    return with_rank(sliced, order, name="answer_rank")
 
 
 def makes_by_casualty_rank(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
@@ -194,8 +194,7 @@ def makes_by_casualty_rank(units: DataFrame, first: int = 3, last: int = 5) -> D
     (unit, make, counts) rows; it is NULL when either sum has no value, and
     NULL totals rank last.  Columns: veh_make_id, total_injuries_count.
     """
-    order = ranking_order("total_injuries_count", "veh_make_id")
-    return _make_casualty_totals(units).orderBy(*order).limit(last).offset(first - 1)
+    return rank_slice(_make_casualty_totals(units), "total_injuries_count", "veh_make_id", first, last)
 
 
 def _style_ethnicity_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -250,7 +249,7 @@ def _alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 def ranked_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     order = ranking_order("crash_count", "drvr_zip")
-    return with_rank(_alcohol_zip_counts(units, persons).orderBy(*order).limit(k), order, name="answer_rank")
+    return with_rank(top_k(_alcohol_zip_counts(units, persons), "crash_count", "drvr_zip", k), order, name="answer_rank")
 
 
 def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
@@ -261,7 +260,7 @@ def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFr
     crash_count.
     """
     counts = _alcohol_zip_counts(units, persons)
-    return counts.orderBy(*ranking_order("crash_count", "drvr_zip")).limit(k)
+    return top_k(counts, "crash_count", "drvr_zip", k)
 
 
 def insured_severe_no_property(units: DataFrame, damages: DataFrame, above: int = 4) -> DataFrame:
@@ -317,7 +316,7 @@ def ranked_top_speeding_makes(
 ) -> DataFrame:
     order = ranking_order("offence_count", "veh_make_id")
     counts = _speeding_make_counts(units, persons, charges)
-    return with_rank(counts.orderBy(*order).limit(k), order, name="answer_rank")
+    return with_rank(top_k(counts, "offence_count", "veh_make_id", k), order, name="answer_rank")
 
 
 def top_speeding_makes(units: DataFrame, persons: DataFrame, charges: DataFrame, k: int = 5) -> DataFrame:
@@ -329,4 +328,4 @@ def top_speeding_makes(units: DataFrame, persons: DataFrame, charges: DataFrame,
     offence_count.
     """
     counts = _speeding_make_counts(units, persons, charges)
-    return counts.orderBy(*ranking_order("offence_count", "veh_make_id")).limit(k)
+    return top_k(counts, "offence_count", "veh_make_id", k)

@@ -172,7 +172,19 @@ def charge_repeat_rows(charges: DataFrame, more_than: int = 2) -> DataFrame:
     """
     key = ["crash_id", "unit_nbr", "prsn_nbr", "charge"]
     suspects = repeated_keys(charges, key, more_than).select(*key)
-    return null_safe_join(charges.distinct(), suspects, key, "left_semi")
+    return drill_down(charges, suspects, key, distinct=True)
+
+
+def drill_down(
+    df: DataFrame, suspect_keys: DataFrame, keys: Sequence[str], distinct: bool = False
+) -> DataFrame:
+    """Full rows of ``df`` behind a table of suspect keys (NULL keys match NULL).
+
+    ``suspect_keys`` is typically the output of a repeated-key or fan-out
+    profile; ``distinct`` collapses exact repeats of the rows.
+    """
+    rows = df.distinct() if distinct else df
+    return null_safe_join(rows, suspect_keys.select(*keys), keys, "left_semi")
 
 
 # --- reports over the six crash tables --------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from crashframe import jobs
@@ -51,3 +53,13 @@ def test_ranked_results_come_in_order(spark, sf001):
     got = jobs.makes_by_casualty_rank(spark, sf001).toPandas()
     expected = duckdb_result(reference_sql("makes_by_casualty_rank"), sf001)
     assert_same_rows(got, expected, ordered=True)
+
+
+@pytest.mark.parametrize("name", PLAN_QUERIES)
+def test_plan_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    """The same comparison on a copy of the tables rich in NULLs, repeats and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd copy of the tables next to the scale folders")
+    got = getattr(jobs, name)(spark, odd).toPandas()
+    assert_same_rows(got, duckdb_result(reference_sql(name), odd))
