@@ -14,16 +14,12 @@ These operators are written so that a key holding a large share of all rows
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(cols: Iterable[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
 def ranking_order(measure: str, label: str | Sequence[str]) -> list[Column]:
     """Measure descending (NULL last), then label(s) ascending with NULL last."""
     labels = [label] if isinstance(label, str) else list(label)
@@ -92,11 +88,33 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], more_than: int) -> DataFra
 def key_fanout(
     df: DataFrame, keys: Sequence[str], child: str, more_than: int
 ) -> DataFrame:
-    """Keys with more than ``more_than`` distinct non-NULL ``child`` values."""
+    """Keys with more than ``more_than`` distinct non-NULL ``child`` values.
+
+    Counted in two levels: distinct (keys, child) pairs, shuffled on all of
+    their columns, then a count per key with map-side partial counts.  A
+    single ``count(DISTINCT child)`` would send every distinct child of a
+    key to one task, which a bulk crash with thousands of units turns into
+    a straggler.
+    """
+    present = df.where(F.col(child).isNotNull())
+    counts = count_distinct_per_group(present, keys, [child], "child_count")
+    return counts.where(F.col("child_count") > more_than)
+
+
+def count_distinct_per_group(
+    df: DataFrame, group: Sequence[str], entity: Sequence[str], name: str
+) -> DataFrame:
+    """Distinct ``entity`` combinations (NULL equal to NULL) per ``group``.
+
+    The same two-level plan as :func:`key_fanout`: distinct (group, entity)
+    rows first, then a partial-aggregated count per group, so a dominant
+    group is counted on every task before the shuffle.
+    """
     return (
-        df.groupBy(*keys)
-        .agg(F.count_distinct(child).alias("child_count"))
-        .where(F.col("child_count") > more_than)
+        df.select(*group, *entity)
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias(name))
     )
 
 
@@ -140,15 +158,6 @@ def keep_frequent_values(
     return df.join(F.broadcast(top), column, "left_semi")
 
 
-def distinct_count(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Aggregate expression: distinct combinations of ``cols`` (NULL equal to NULL).
-
-    ``count(DISTINCT a, b)`` skips combinations holding a NULL; wrapping the
-    values in a struct keeps them.
-    """
-    return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
-
-
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -235,23 +235,37 @@ def model_year_profile(units: DataFrame) -> DataFrame:
 def state_make_rollup(units: DataFrame) -> DataFrame:
     """Units and deaths per plate state and make, per state, and in total.
 
-    ``grouping_id`` tells a subtotal from a state or make that is NULL in
-    the data.
+    Every level is two aggregates: one row per (group, unit) with the
+    unit's deaths, then a count and sum per group with map-side partial
+    aggregation.  The grand total and a large state therefore never funnel
+    all unit keys into one task, as ``count(DISTINCT ...)`` under a rollup
+    would.  Deaths are sums over the distinct (unit, state, make, deaths)
+    rows, which add up across levels.
     """
     rows = units.select(*UNIT, "veh_lic_state_id", "veh_make_id", "death_cnt").distinct()
-    rolled = rows.rollup("veh_lic_state_id", "veh_make_id").agg(
-        F.count_distinct(F.struct(*UNIT)).alias("units"),
-        F.sum(null_as_zero("death_cnt")).cast("bigint").alias("deaths"),
-        F.grouping_id().alias("_level"),
-    )
-    level = (
-        F.when(F.col("_level") == 0, "state_make")
-        .when(F.col("_level") == 1, "state")
-        .otherwise("all")
-    )
-    return rolled.select(
-        level.alias("grouping_level"), "veh_lic_state_id", "veh_make_id", "units", "deaths"
-    )
+    levels = [
+        ("state_make", ["veh_lic_state_id", "veh_make_id"]),
+        ("state", ["veh_lic_state_id"]),
+        ("all", []),
+    ]
+    parts = []
+    for level, group in levels:
+        per_unit = rows.groupBy(*group, *UNIT).agg(F.sum(null_as_zero("death_cnt")).alias("_deaths"))
+        totals = per_unit.groupBy(*group).agg(
+            _count("units"), F.sum("_deaths").cast("bigint").alias("deaths")
+        )
+        parts.append(
+            totals.select(
+                F.lit(level).alias("grouping_level"),
+                *[
+                    (F.col(c) if c in group else F.lit(None).cast("string")).alias(c)
+                    for c in ("veh_lic_state_id", "veh_make_id")
+                ],
+                "units",
+                "deaths",
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def top_makes_per_state(units: DataFrame, n: int = 3) -> DataFrame:
