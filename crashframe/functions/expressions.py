@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-# Java regular expressions: ``\s`` covers spaces, tabs and line breaks, and
-# ``\z`` anchors at the very end (``$`` would also accept a final newline).
-_OUTER_SPACE = r"^\s+|\s+$"
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
+# Java regular expressions: ``\s`` covers the same white space, and ``\z``
+# anchors at the very end (``$`` would also accept a final newline).
 _INNER_SPACE = r"\s+"
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _DIGITS_ONLY = r"^[0-9]+\z"
@@ -65,8 +66,12 @@ def any_of(predicates: Iterable[Column]) -> Column:
 
 
 def trim_space(c: ColumnLike) -> Column:
-    """Removes outer white space: spaces, tabs and line breaks."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Removes outer white space: spaces, tabs and line breaks.
+
+    The character set is that of ``\\s`` in Java regular expressions; a
+    plain character trim is much cheaper than a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def normalize_label(c: ColumnLike) -> Column:
