@@ -113,3 +113,23 @@ def test_batch_job_writes_every_analysis_and_reruns_cleanly(spark, sf0001, scrat
         assert first[name] == len(expected), name
     got = read_result(spark, outputs["top_speeding_makes"], "csv").toPandas()
     assert list(got.columns) == ["veh_make_id", "offence_count"]
+
+
+def test_command_line_reports_configuration_errors(spark, scratch, capsys):
+    from crashframe.__main__ import main
+
+    config_file = os.path.join(scratch, "env.json")
+    with open(config_file, "w") as f:
+        json.dump({"dev": {"input": {}}}, f)
+    assert main(["prod", config_file]) == 2
+    assert "unknown environment 'prod'" in capsys.readouterr().err
+
+
+def test_example_configuration_is_complete(spark):
+    import yaml
+
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    with open(os.path.join(here, "configs", "env.yaml")) as f:
+        dev = yaml.safe_load(f)["dev"]
+    assert set(dev["input"]) == set(TABLE_NAMES)
+    assert set(dev["output"]) == set(ANALYSIS_NAMES)
