@@ -1,6 +1,6 @@
 """Command line: run the batch job for one environment.
 
-    spark-submit --py-files crashframe.zip -m crashframe dev configs/env.yaml
+    spark-submit --py-files crashframe.zip crashframe/__main__.py dev configs/env.yaml
 
 or, with a local session, ``python -m crashframe dev configs/env.yaml``.
 Validates the configuration, loads the six CSV tables, writes the ten
