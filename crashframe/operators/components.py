@@ -2,11 +2,14 @@
 
 Crashes are linked through shared vehicles.  Labels start as the smallest
 crash of each vehicle and spread by alternating two aggregates, vehicle to
-crash and crash to vehicle, each taking the minimum label.  After as many
-rounds as the longest chain of links every crash carries the smallest crash
-id of its component.  Labels are checkpointed each round to cut the
-lineage, and the loop stops when a round changes no label (one count per
-round).
+crash and crash to vehicle, each taking the minimum label.  Each round also
+lets a node adopt the label of its label (pointer jumping), so a long chain
+of links settles in a number of rounds that grows with the logarithm of its
+length rather than with the length itself.  Every label is a node of the
+same component and labels only decrease, so the loop ends with every node
+carrying the smallest id of its component.  Labels are checkpointed each
+round to cut the lineage, and the loop stops when a round changes no label
+(one small count per round).
 """
 
 from __future__ import annotations
@@ -35,12 +38,8 @@ def min_label_components(
     )
     for _ in range(max_rounds):
         via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        new_labels = (
-            links.join(via_label, via)
-            .groupBy(node)
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
+        spread = links.join(via_label, via).groupBy(node).agg(F.min("label").alias("label"))
+        new_labels = _jump(spread, node).checkpoint(eager=True)
         changed = (
             new_labels.join(labels.withColumnRenamed("label", "_old"), node)
             .where(F.col("label") != F.col("_old"))
@@ -55,6 +54,15 @@ def min_label_components(
     return labels.withColumnRenamed("label", "component_id")
 
 
+def _jump(labels: DataFrame, node: str) -> DataFrame:
+    """Each node also takes the label of its label when that is smaller."""
+    parents = labels.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
+    return (
+        labels.join(parents, labels["label"] == parents["_parent"], "left")
+        .select(node, F.least("label", F.coalesce("_parent_label", "label")).alias("label"))
+    )
+
+
 def with_component_size(components: DataFrame, node: str) -> DataFrame:
     """Adds component_size, the number of nodes sharing each component id."""
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))

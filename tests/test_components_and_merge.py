@@ -81,3 +81,14 @@ def test_merge_replaces_whole_crashes_and_repeats_are_no_ops(spark, scratch):
     twice = sorted((r.crash_id, r.unit_nbr, r.veh_make_id) for r in read_crash_table(spark, path).collect())
     assert twice == once
     assert read_crash_table(spark, path).where(F.col("crash_id") == 10).first().veh_hnr_fl == "Y"
+
+
+def test_long_chain_settles_to_its_smallest_crash(spark):
+    # Made-up VINs: VIN i is shared by crashes i and i + 1, a chain of 60 crashes
+    # numbered from the far end so labels must travel the whole chain.
+    rows = []
+    for i in range(59):
+        vin = f"V{i:016d}"
+        rows += [unit(1000 - i, 1 + i % 3, vin=vin), unit(1000 - i - 1, 4 + i % 3, vin=vin)]
+    got = {r.crash_id: (r.component_id, r.component_size) for r in linkage.vehicle_linked_crashes(units(spark, rows)).collect()}
+    assert got == {c: (941, 60) for c in range(941, 1001)}

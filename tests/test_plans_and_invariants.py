@@ -76,3 +76,20 @@ def test_ranked_variants_keep_their_order(spark, sf001):
     plain = analyses.top_alcohol_zips(t["units"], t["persons"]).toPandas()
     assert ranked["drvr_zip"].tolist() == plain["drvr_zip"].tolist()
     assert ranked["answer_rank"].tolist() == list(range(1, len(plain) + 1))
+
+
+def test_rankings_use_bounded_operators(spark, sf0001):
+    top = physical_plan(jobs.top_alcohol_zips(spark, sf0001))
+    assert "TakeOrderedAndProject(limit=5" in top
+    per_group = jobs.top_makes_per_state(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in per_group
+
+
+def test_only_bounded_lists_are_broadcast_by_hint(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(jobs.top_speeding_makes(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastExchange") == 2
+    assert plan.count("TakeOrderedAndProject(limit=10") == 1 and plan.count("TakeOrderedAndProject(limit=25") == 1
