@@ -23,10 +23,17 @@ def crash_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64("crash_id"), F.lit(buckets)).cast("int")
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    # Rows of one bucket go to few tasks, so each bucket folder gets few
+    # files; adaptive execution splits a bucket made large by a bulk crash
+    # over several tasks instead of writing it from one.
+    return df.hint("rebalance", BUCKET_COLUMN)
+
+
 def write_crash_table(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Stores ``df`` at ``path`` partitioned by crash bucket, replacing the table."""
     (
-        df.withColumn(BUCKET_COLUMN, crash_bucket(buckets))
+        _by_bucket(df.withColumn(BUCKET_COLUMN, crash_bucket(buckets)))
         .write.mode("overwrite")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
@@ -56,7 +63,8 @@ def replace_crashes(
     kept = current.join(delivered_crashes, "crash_id", "left_anti")
     rewritten = kept.select(*columns, BUCKET_COLUMN).unionByName(delivered).checkpoint(eager=True)
     (
-        rewritten.write.mode("overwrite")
+        _by_bucket(rewritten)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
