@@ -493,3 +493,8 @@ def crash_unit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seat_restraint_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons and killed persons per seat position and restraint."""
     return insights.seat_restraint_fatality(_t(spark, tables_dir, "persons"))
+
+
+def factor_fatality_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, fatal units and fatal share per contributing factor."""
+    return insights.factor_fatality_share(_t(spark, tables_dir, "units"))

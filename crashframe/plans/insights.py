@@ -583,3 +583,24 @@ def seat_restraint_fatality(persons: DataFrame) -> DataFrame:
         .agg(_count("persons"), F.count_if("killed").alias("killed"))
         .withColumn("killed_share", F.col("killed") / F.col("persons"))
     )
+
+
+def factor_fatality_share(units: DataFrame) -> DataFrame:
+    """Per normalised contributing factor: units naming it, fatal units and their share.
+
+    A unit is fatal when one of its rows has death_cnt above 0; it counts for
+    a factor named in any of its three factor columns on any row.
+    """
+    named = units.select(*UNIT, *FACTOR_COLUMNS).unpivot(UNIT, list(FACTOR_COLUMNS), "_column", "factor")
+    per_unit = (
+        named.select(*UNIT, normalize_label("factor").alias("factor"))
+        .where(F.col("factor").isNotNull() & (F.col("factor") != ""))
+        .distinct()
+    )
+    fatal = fatal_unit_keys(units).withColumn("_fatal", F.lit(True))
+    return (
+        per_unit.join(fatal, UNIT, "left")
+        .groupBy("factor")
+        .agg(_count("units"), F.count_if(F.col("_fatal").isNotNull()).alias("fatal_units"))
+        .withColumn("fatal_share", F.col("fatal_units") / F.col("units"))
+    )

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from crashframe.functions.expressions import is_null_or_empty, whole_number_text
 from crashframe.operators.relational import key_fanout, null_safe_join, repeated_keys
@@ -104,7 +105,11 @@ def type_audit(df: DataFrame) -> DataFrame:
     cols = df.columns
     parts = []
     for c in cols:
-        parts.append(F.count_if(whole_number_text(c)).alias(f"{c}__int"))
+        # Every value of an integer column is a whole number; only text
+        # columns need the pattern test.
+        integral = isinstance(df.schema[c].dataType, IntegralType)
+        whole = F.count(F.col(c)) if integral else F.count_if(whole_number_text(c))
+        parts.append(whole.alias(f"{c}__int"))
         parts.append(F.count(F.col(c)).alias(f"{c}__all"))
     one_row = df.agg(*parts)
     packed = one_row.select(
