@@ -87,11 +87,6 @@ def normalize_text(c: ColumnLike) -> Column:
     return F.upper(trim_space(F.regexp_replace(_col(c), _INNER_SPACE, " ")))
 
 
-def blank_to_null(c: Column) -> Column:
-    """NULL for an empty text, the value otherwise."""
-    return F.when(c != "", c)
-
-
 def is_null_or_empty(c: ColumnLike) -> Column:
     """NULL, or exactly '' once written as text.  Works on any column type."""
     return F.coalesce(_col(c).cast("string"), F.lit("")) == ""
