@@ -23,9 +23,13 @@ from pyspark.sql.types import StructType
 from crashframe.functions.expressions import any_of, contains_ci, null_as_zero, trim_space
 from crashframe.schema import CHARGES, UNIT_KEY, UNITS
 
+#: Upper bound on new files per micro-batch, so a large backlog is worked
+#: off in several bounded batches (also under an available-now trigger).
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def read_stream(
-    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Rows of Parquet files arriving under ``source``, with a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -53,7 +57,7 @@ def ingest_units(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Appends each distinct units row, once, to the Parquet table at ``table``."""
     rows = read_stream(spark, source, UNITS, max_files_per_trigger).dropDuplicates()
@@ -73,7 +77,7 @@ def ingest_charges(
     quarantine: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Streams distinct usable charges into ``table`` and unusable rows into ``quarantine``.
 
@@ -104,7 +108,7 @@ def make_casualties(
     result: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Running injuries and deaths per make over distinct unit rows.
 
@@ -133,7 +137,7 @@ def alcohol_zips(
     result: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Running distinct alcohol-related crashes per driver ZIP.
 
