@@ -195,8 +195,10 @@ def unit_grain_ignoring_damage_areas(spark: SparkSession, tables_dir: str) -> Da
 
 def crash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per crash with its counts from every table."""
-    t = read_tables(spark, tables_dir, ("units", "persons", "charges", "damages", "endorsements", "restrictions"))
-    return insights.crash_summary(t["units"], t["persons"], t["charges"], t["damages"], t["endorsements"], t["restrictions"])
+    t = read_tables(spark, tables_dir)
+    return insights.crash_summary(
+        t["units"], t["persons"], t["charges"], t["damages"], t["endorsements"], t["restrictions"]
+    )
 
 
 def units_per_crash_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def _no_female_state_counts(persons: DataFrame) -> DataFrame:
 
 def ranked_top_state_no_female(persons: DataFrame, k: int = 1) -> DataFrame:
     order = ranking_order("crashes", "drvr_lic_state_id")
-    return with_rank(top_k(_no_female_state_counts(persons), "crashes", "drvr_lic_state_id", k), order, name="answer_rank")
+    best = top_k(_no_female_state_counts(persons), "crashes", "drvr_lic_state_id", k)
+    return with_rank(best, order, name="answer_rank")
 
 
 def top_state_no_female(persons: DataFrame) -> DataFrame:
@@ -249,7 +250,8 @@ def _alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 def ranked_top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     order = ranking_order("crash_count", "drvr_zip")
-    return with_rank(top_k(_alcohol_zip_counts(units, persons), "crash_count", "drvr_zip", k), order, name="answer_rank")
+    best = top_k(_alcohol_zip_counts(units, persons), "crash_count", "drvr_zip", k)
+    return with_rank(best, order, name="answer_rank")
 
 
 def top_alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:

@@ -29,7 +29,10 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def read_stream(
-    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rows of Parquet files arriving under ``source``, with a declared schema."""
     reader = spark.readStream.schema(schema)

@@ -41,6 +41,11 @@ def _cell(v):
     return ("3str", str(v))
 
 
+def _ordered_rows(pdf: pd.DataFrame) -> list[tuple]:
+    pdf = pdf.astype(object).where(pdf.notna(), None)
+    return [tuple(_cell(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     pdf = pdf.astype(object).where(pdf.notna(), None)
     return sorted(tuple(_cell(v) for v in row) for row in pdf.itertuples(index=False, name=None))
@@ -50,8 +55,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
     """Same column names and the same rows as a multiset (or in order)."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     if ordered:
-        a = [tuple(_cell(v) for v in r) for r in actual.astype(object).where(actual.notna(), None).itertuples(index=False, name=None)]
-        e = [tuple(_cell(v) for v in r) for r in expected.astype(object).where(expected.notna(), None).itertuples(index=False, name=None)]
+        a, e = _ordered_rows(actual), _ordered_rows(expected)
     else:
         a, e = _rows(actual), _rows(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
