@@ -135,26 +135,35 @@ def drop_groups_matching(
 
 
 def most_frequent_values(
-    df: DataFrame, column: str, n: int, exclude: Sequence[str] = ()
+    df: DataFrame, column: str, n: int, exclude: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The ``n`` most frequent non-NULL values of ``column`` (ties by value).
 
-    The result never exceeds ``n`` rows, which is what makes it safe to
-    broadcast in :func:`keep_frequent_values`.
+    Rows are counted, or, when ``df`` is already aggregated, their
+    ``weight`` column is summed.  The result never exceeds ``n`` rows, which
+    is what makes it safe to broadcast in :func:`keep_frequent_values`.
     """
-    counted = (
-        df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(exclude)))
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    measure = F.sum(weight) if weight else F.count(F.lit(1))
+    wanted = F.col(column).isNotNull() & ~F.col(column).isin(list(exclude))
+    # Excluded values rank last instead of being filtered out before the
+    # aggregate, so several lists read from one ``df`` share a single
+    # aggregate plan; they are dropped after the limit.
+    counted = df.groupBy(column).agg(measure.alias("_rows")).withColumn(
+        "_rows", F.when(wanted, F.col("_rows"))
     )
-    return top_k(counted, "_rows", column, n).select(column)
+    return top_k(counted, "_rows", column, n).where(wanted).select(column)
 
 
 def keep_frequent_values(
-    df: DataFrame, source: DataFrame, column: str, n: int, exclude: Sequence[str] = ()
+    df: DataFrame,
+    source: DataFrame,
+    column: str,
+    n: int,
+    exclude: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the ``n`` most frequent in ``source``."""
-    top = most_frequent_values(source, column, n, exclude)
+    top = most_frequent_values(source, column, n, exclude, weight)
     return df.join(F.broadcast(top), column, "left_semi")
 
 

@@ -303,8 +303,13 @@ def _speeding_make_counts(
         .where(in_ci("drvr_lic_type_id", SPEEDING_LICENCES))
         .distinct()
     )
-    common = keep_frequent_values(base, base, "veh_color_id", colours, COLOUR_PLACEHOLDERS)
-    common = keep_frequent_values(common, base, "veh_lic_state_id", states, PLATE_STATE_PLACEHOLDERS)
+    # Base rows per (colour, plate state): one small aggregate from which both
+    # frequency lists are read, instead of de-duplicating the units twice more.
+    pairs = base.groupBy("veh_color_id", "veh_lic_state_id").agg(F.count(F.lit(1)).alias("_rows"))
+    common = keep_frequent_values(base, pairs, "veh_color_id", colours, COLOUR_PLACEHOLDERS, "_rows")
+    common = keep_frequent_values(
+        common, pairs, "veh_lic_state_id", states, PLATE_STATE_PLACEHOLDERS, "_rows"
+    )
     return (
         speeding.join(licensed, PERSON, "inner")
         .join(common, UNIT, "inner")
