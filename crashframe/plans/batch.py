@@ -1,6 +1,7 @@
 """The batch job: load the tables, run the ten analyses, store each result.
 
-Each result is computed once, written into its own folder (replacing the
+The six tables are parsed from CSV once and kept as Parquet for the ten
+analyses.  Each result is computed once, written into its own folder (replacing the
 folder whole, so a rerun after a stop leaves the same rows) and counted by
 reading the written folder back, which costs a metadata scan instead of a
 second run of the analysis.
@@ -9,13 +10,15 @@ second run of the analysis.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.plans import analyses
 from crashframe.sources.config import ANALYSIS_NAMES, environment
-from crashframe.sources.loader import load_environment_tables
+from crashframe.session import new_work_dir
+from crashframe.sources.loader import load_environment_tables, stage_tables
 from crashframe.sources.sinks import read_result, write_result
 
 Tables = Mapping[str, DataFrame]
@@ -41,9 +44,17 @@ def run_analyses(
     spark: SparkSession, tables: Tables, outputs: Mapping[str, str], fmt: str
 ) -> DataFrame:
     """Writes every analysis into ``outputs[name]``; returns analysis, rows_written."""
+
+    def store(name: str) -> None:
+        write_result(ANALYSES[name](tables), outputs[name], fmt)
+
+    # The ten results are independent jobs; submitted from threads they share
+    # the executors instead of waiting for each other's last tasks.
+    with ThreadPoolExecutor(max_workers=len(ANALYSIS_NAMES)) as pool:
+        for future in [pool.submit(store, name) for name in ANALYSIS_NAMES]:
+            future.result()
     counts = []
     for name in ANALYSIS_NAMES:
-        write_result(ANALYSES[name](tables), outputs[name], fmt)
         written = read_result(spark, outputs[name], fmt)
         counts.append(
             written.agg(F.count(F.lit(1)).alias("rows_written")).select(
@@ -57,7 +68,12 @@ def run_analyses(
 
 
 def run_all(spark: SparkSession, config: Mapping | str, env: str) -> DataFrame:
-    """Validates the configuration, loads the six tables and stores all ten results."""
+    """Validates the configuration, loads the six tables and stores all ten results.
+
+    The loaded tables are kept for the ten analyses as Parquet in a fresh
+    folder below the checkpoint folder, so the CSV files are parsed once.
+    """
     settings = environment(spark, config, env, need_outputs=True)
-    tables = load_environment_tables(spark, settings)
+    loaded = load_environment_tables(spark, settings)
+    tables = stage_tables(spark, loaded, new_work_dir(spark, "batch-tables"))
     return run_analyses(spark, tables, settings.outputs, settings.file_format)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,26 @@ def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def stage_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Writes loaded tables once as Parquet below ``folder`` and reads them back.
+
+    CSV is parsed a single time; every later query then reads columnar files
+    with column pruning and filter push-down, and the written copy survives
+    the loss of executors.  ``folder`` should be below the shared checkpoint
+    folder (see :func:`crashframe.session.new_work_dir`).
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    # The writes are independent jobs; submitted from threads they run side by
+    # side, which matters when a single multi-line CSV file is read by one task.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
