@@ -7,7 +7,7 @@ import os
 
 import pytest
 from builders import unit, units
-from oracle import assert_same_rows, duckdb_result
+from duckdb_compare import assert_same_rows, duckdb_result
 
 from crashframe.plans import reference_sql
 from crashframe.plans.batch import run_all

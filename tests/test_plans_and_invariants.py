@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same_rows, duckdb_result
+from duckdb_compare import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
 from crashframe import jobs

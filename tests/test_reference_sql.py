@@ -9,7 +9,7 @@ import pytest
 from crashframe import jobs
 from crashframe.plans import reference_sql, reference_sql_names
 from crashframe.streaming import reference_sql as stream_sql
-from oracle import assert_same_rows, duckdb_result
+from duckdb_compare import assert_same_rows, duckdb_result
 
 PLAN_QUERIES = reference_sql_names()
 STREAM_QUERIES = [

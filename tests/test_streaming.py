@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from oracle import assert_same_rows, duckdb_result
+from duckdb_compare import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
 from crashframe.streaming import pipelines, reference_sql
