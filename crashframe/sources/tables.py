@@ -42,3 +42,40 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
         return path
     head, _, tail = path.rpartition("/")
     return f"{head}/{tail[:-1]}[{tail[-1]}]"
+
+
+#: Tables keyed by unit that can be stored bucketed on the unit key.
+UNIT_KEYED = ("units", "persons", "charges", "endorsements", "restrictions")
+
+
+def save_bucketed_tables(
+    tables: dict[str, DataFrame], location: str, buckets: int = 256, prefix: str = "crash_"
+) -> dict[str, str]:
+    """Stores the unit-keyed tables bucketed by ``(crash_id, unit_nbr)``.
+
+    Each table becomes a Parquet table in the session catalog named
+    ``prefix + name`` with its files at ``<location>/<name>``.  Queries that
+    de-duplicate on, group by or join on the unit key then read partitions
+    that already match and skip those shuffles.  Bucketing on the unit key
+    spreads a bulk crash over many buckets (its unit numbers differ); a large
+    group of exact copies of one unit row would still fill one bucket, which
+    is why the default layout stays unbucketed.  Returns the catalog names.
+    """
+    names = {}
+    for name, df in tables.items():
+        if name not in UNIT_KEYED:
+            continue
+        names[name] = f"{prefix}{name}"
+        (
+            df.write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(buckets, "crash_id", "unit_nbr")
+            .option("path", f"{location.rstrip('/')}/{name}")
+            .saveAsTable(names[name])
+        )
+    return names
+
+
+def read_catalog_tables(spark: SparkSession, names: dict[str, str]) -> dict[str, DataFrame]:
+    """Tables registered by :func:`save_bucketed_tables`, by crash table name."""
+    return {name: spark.table(table) for name, table in names.items()}

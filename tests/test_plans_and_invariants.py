@@ -93,3 +93,23 @@ def test_only_bounded_lists_are_broadcast_by_hint(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastExchange") == 2
     assert plan.count("TakeOrderedAndProject(limit=10") == 1 and plan.count("TakeOrderedAndProject(limit=25") == 1
+
+
+def test_bucketed_storage_removes_unit_key_shuffles(spark, sf0001, scratch):
+    from crashframe.sources.tables import read_catalog_tables, save_bucketed_tables
+
+    tables = read_tables(spark, sf0001, ("units", "persons"))
+    names = save_bucketed_tables(tables, scratch, buckets=8, prefix="bucketed_test_")
+    bucketed = read_catalog_tables(spark, names)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = physical_plan(analyses.licensed_hit_and_run(tables["units"], tables["persons"]))
+        stored = physical_plan(analyses.licensed_hit_and_run(bucketed["units"], bucketed["persons"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert stored.count("Exchange") < plain.count("Exchange")
+    assert "Exchange" not in stored
+    assert_same_rows(
+        analyses.licensed_hit_and_run(bucketed["units"], bucketed["persons"]).toPandas(),
+        analyses.licensed_hit_and_run(tables["units"], tables["persons"]).toPandas(),
+    )
