@@ -66,10 +66,16 @@ def _load_mapping(config: Mapping | str) -> Mapping:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    """True when ``path`` exists on its file system (local, HDFS, object store).
+
+    A glob pattern exists when it matches at least one file or folder.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if any(ch in path for ch in "*?[{"):
+        matches = fs.globStatus(hadoop_path)
+        return matches is not None and len(matches) > 0
     return bool(fs.exists(hadoop_path))
 
 

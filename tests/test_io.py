@@ -133,3 +133,15 @@ def test_example_configuration_is_complete(spark):
         dev = yaml.safe_load(f)["dev"]
     assert set(dev["input"]) == set(TABLE_NAMES)
     assert set(dev["output"]) == set(ANALYSIS_NAMES)
+
+
+def test_input_paths_may_be_globs(spark, sf0001, scratch):
+    from crashframe.sources.config import path_exists
+
+    folder = os.path.join(scratch, "in")
+    paths = _write_inputs(spark, sf0001, folder)
+    assert path_exists(spark, os.path.join(folder, "un*"))
+    assert not path_exists(spark, os.path.join(folder, "nothing*"))
+    globbed = {name: os.path.join(paths[name], "part-*") for name in TABLE_NAMES}
+    tables = load_crash_tables(spark, {"dev": {"input": globbed}}, "dev")
+    assert tables["units"].count() == read_table(spark, sf0001, "units").count()
