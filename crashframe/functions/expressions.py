@@ -99,7 +99,10 @@ def damage_level(c: ColumnLike) -> Column:
     followed by optional white space and at least one digit; NULL when there
     is none or the number does not fit 32 bits.
     """
-    return F.regexp_extract(_col(c), _DAMAGE_DIGITS, 1).try_cast("int")
+    digits = F.regexp_extract(_col(c), _DAMAGE_DIGITS, 1)
+    # Casting only real digit runs keeps the common no-match case ('') off
+    # the cast's slow failure path.
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def whole_number_text(c: ColumnLike) -> Column:
@@ -145,14 +148,12 @@ def vin_key(c: ColumnLike) -> Column:
 def clock_hour(c: ColumnLike) -> Column:
     """Hour 0-23 of a clock text: 'H:MM' / 'HH:MM' (24 h) or with ' AM' / ' PM'."""
     t = trim_space(c)
-    h24 = F.regexp_extract(t, _CLOCK_24, 1).try_cast("int")
-    h12 = F.regexp_extract(t, _CLOCK_12, 1).try_cast("int")
+    # The hour is cast only where the pattern matched, so it is always digits.
+    h24 = F.when(t.rlike(_CLOCK_24), F.regexp_extract(t, _CLOCK_24, 1).cast("int"))
+    h12 = F.when(t.rlike(_CLOCK_12), F.regexp_extract(t, _CLOCK_12, 1).cast("int"))
     half = F.upper(F.regexp_extract(t, _CLOCK_12, 3))
-    from_24 = F.when(t.rlike(_CLOCK_24) & h24.between(0, 23), h24)
-    from_12 = F.when(
-        t.rlike(_CLOCK_12) & h12.between(1, 12),
-        F.when(half == "AM", h12 % 12).otherwise(h12 % 12 + 12),
-    )
+    from_24 = F.when(h24.between(0, 23), h24)
+    from_12 = F.when(h12.between(1, 12), F.when(half == "AM", h12 % 12).otherwise(h12 % 12 + 12))
     return F.coalesce(from_24, from_12)
 
 
