@@ -500,3 +500,10 @@ def seat_restraint_fatality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_fatality_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, fatal units and fatal share per contributing factor."""
     return insights.factor_fatality_share(_t(spark, tables_dir, "units"))
+
+
+def charge_outcome_by_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons, charged persons and charged share per injury severity."""
+    return insights.charge_outcome_by_severity(
+        _t(spark, tables_dir, "persons"), _t(spark, tables_dir, "charges")
+    )

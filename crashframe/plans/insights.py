@@ -604,3 +604,23 @@ def factor_fatality_share(units: DataFrame) -> DataFrame:
         .agg(_count("units"), F.count_if(F.col("_fatal").isNotNull()).alias("fatal_units"))
         .withColumn("fatal_share", F.col("fatal_units") / F.col("units"))
     )
+
+
+def charge_outcome_by_severity(persons: DataFrame, charges: DataFrame) -> DataFrame:
+    """Persons, charged persons and the charged share per normalised injury severity.
+
+    A person is charged when the charges table holds a row with the person's
+    key (whatever the charge text).  A person whose rows carry several
+    severities counts once under each.  The charged keys are reduced to one
+    row per person before the join, so a person with many charges, or a
+    crash with many charged persons, adds no rows to the join.
+    """
+    severity = normalize_label("prsn_injry_sev_id").alias("injury_severity")
+    per_person = persons.select(severity, *PERSON).distinct()
+    charged = charges.select(*PERSON).distinct().withColumn("_charged", F.lit(True))
+    return (
+        per_person.join(charged, PERSON, "left")
+        .groupBy("injury_severity")
+        .agg(_count("persons"), F.count_if(F.col("_charged").isNotNull()).alias("charged_persons"))
+        .withColumn("charged_share", F.col("charged_persons") / F.col("persons"))
+    )
