@@ -69,3 +69,36 @@ def test_unit_mix_sorts_kinds_and_ignores_blank_kinds(spark):
     )
     got = by_key(insights.crash_unit_mix(u))
     assert got == {"MOTOR VEHICLE + PEDESTRIAN": (2, 1), None: (1, 1)}
+
+
+def test_factor_share_counts_a_unit_once_per_factor(spark):
+    u = units(
+        spark,
+        [
+            # The same factor in two columns and on a repeated row: one unit.
+            unit(1, 1, contrib_factr_1_id="SPEEDING", contrib_factr_2_id="speeding ", death_cnt=0),
+            unit(1, 1, contrib_factr_p1_id="SPEEDING", death_cnt=1),
+            unit(1, 2, contrib_factr_1_id="SPEEDING", contrib_factr_2_id="FATIGUED", death_cnt=0),
+            unit(2, 1, contrib_factr_1_id="", contrib_factr_2_id=None, death_cnt=3),
+            unit(2, 2, contrib_factr_1_id="FATIGUED", death_cnt=None),
+        ],
+    )
+    got = by_key(insights.factor_fatality_share(u))
+    assert got == {"SPEEDING": (2, 1, 0.5), "FATIGUED": (2, 0, 0.0)}
+
+
+def test_seat_restraint_share_per_person_not_per_row(spark):
+    p = persons(
+        spark,
+        [
+            person(1, 1, 1, prsn_occpnt_pos_id="FRONT LEFT", prsn_rest_id="SHOULDER & LAP BELT",
+                   prsn_injry_sev_id="KILLED"),
+            person(1, 1, 1, prsn_occpnt_pos_id="FRONT LEFT", prsn_rest_id="SHOULDER & LAP BELT",
+                   prsn_injry_sev_id="KILLED"),
+            person(1, 1, 2, prsn_occpnt_pos_id="front left ", prsn_rest_id="shoulder & lap belt",
+                   prsn_injry_sev_id=None),
+            person(2, 1, 1, prsn_occpnt_pos_id=None, prsn_rest_id="NONE", prsn_injry_sev_id="KILLED"),
+        ],
+    )
+    got = {(r[0], r[1]): tuple(r[2:]) for r in insights.seat_restraint_fatality(p).collect()}
+    assert got == {("FRONT LEFT", "SHOULDER & LAP BELT"): (2, 1, 0.5), (None, "NONE"): (1, 1, 1.0)}
