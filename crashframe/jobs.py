@@ -507,3 +507,8 @@ def charge_outcome_by_severity(spark: SparkSession, tables_dir: str) -> DataFram
     return insights.charge_outcome_by_severity(
         _t(spark, tables_dir, "persons"), _t(spark, tables_dir, "charges")
     )
+
+
+def restraint_use_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons, killed share and share of the band per age band and restraint."""
+    return insights.restraint_use_by_age_band(_t(spark, tables_dir, "persons"))

@@ -15,7 +15,7 @@ combined on every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import (
@@ -624,3 +624,43 @@ def charge_outcome_by_severity(persons: DataFrame, charges: DataFrame) -> DataFr
         .agg(_count("persons"), F.count_if(F.col("_charged").isNotNull()).alias("charged_persons"))
         .withColumn("charged_share", F.col("charged_persons") / F.col("persons"))
     )
+
+
+def restraint_use_by_age_band(persons: DataFrame) -> DataFrame:
+    """Per ten-year age band (NULL when unknown) and normalised restraint: persons,
+    killed persons, the killed share and the share of the band's persons.
+
+    A person counts once under each restraint named on their rows in a band,
+    and is killed in that band when any of their rows in it says KILLED.  Each person is
+    first reduced to one row per band holding the set of restraints seen, so
+    repeated rows and repeated keys collapse before the counts.  Every person
+    also adds one whole-band marker, so the band totals come out of the same
+    aggregate (a person with two restraints is still one person of the band)
+    and the persons table is scanned and shuffled once.
+    """
+    band = (F.floor(age_years("prsn_age") / 10) * 10).cast("int").alias("age_band")
+    seen = F.struct(
+        normalize_label("prsn_rest_id").alias("restraint"), F.lit(False).alias("whole_band")
+    )
+    per_person = (
+        persons.select(
+            band, *PERSON, seen.alias("_seen"), F.coalesce(_killed(), F.lit(False)).alias("_killed")
+        )
+        .groupBy("age_band", *PERSON)
+        .agg(F.collect_set("_seen").alias("_seen"), F.max("_killed").alias("killed"))
+    )
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("restraint"), F.lit(True).alias("whole_band")))
+    counts = (
+        per_person.select("age_band", F.explode(F.concat("_seen", marker)).alias("_r"), "killed")
+        .groupBy("age_band", F.col("_r.restraint").alias("restraint"), F.col("_r.whole_band").alias("_whole"))
+        .agg(_count("persons"), F.count_if("killed").alias("killed"))
+    )
+    band_persons = F.max(F.when(F.col("_whole"), F.col("persons"))).over(Window.partitionBy("age_band"))
+    return counts.withColumn("_band_persons", band_persons).where(~F.col("_whole")).select(
+        "age_band",
+        "restraint",
+        "persons",
+        "killed",
+        (F.col("killed") / F.col("persons")).alias("killed_share"),
+        (F.col("persons") / F.col("_band_persons")).alias("band_share"),
+    )

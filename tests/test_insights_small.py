@@ -102,3 +102,29 @@ def test_seat_restraint_share_per_person_not_per_row(spark):
     )
     got = {(r[0], r[1]): tuple(r[2:]) for r in insights.seat_restraint_fatality(p).collect()}
     assert got == {("FRONT LEFT", "SHOULDER & LAP BELT"): (2, 1, 0.5), (None, "NONE"): (1, 1, 1.0)}
+
+
+def test_restraint_by_age_band_counts_persons_once_per_band(spark):
+    p = persons(
+        spark,
+        [
+            # Repeated row of one person: counted once.
+            person(1, 1, 1, prsn_age="34", prsn_rest_id="SHOULDER & LAP BELT", prsn_injry_sev_id="KILLED"),
+            person(1, 1, 1, prsn_age="34", prsn_rest_id="SHOULDER & LAP BELT", prsn_injry_sev_id="KILLED"),
+            # Two restraints on one person: under each, but one person of the band.
+            person(1, 2, 1, prsn_age="30", prsn_rest_id="NONE", prsn_injry_sev_id="NOT INJURED"),
+            person(1, 2, 1, prsn_age="30", prsn_rest_id=" shoulder & lap belt", prsn_injry_sev_id="KILLED"),
+            # NULL restraint is a group of its own, not the band total.
+            person(2, 1, 1, prsn_age="39", prsn_rest_id=None, prsn_injry_sev_id=None),
+            # Unknown and out-of-range ages fall in the NULL band.
+            person(3, 1, 1, prsn_age="UNKNOWN", prsn_rest_id="NONE", prsn_injry_sev_id="KILLED"),
+            person(3, 1, 2, prsn_age="250", prsn_rest_id="NONE", prsn_injry_sev_id=None),
+        ],
+    )
+    got = {(r[0], r[1]): tuple(r[2:]) for r in insights.restraint_use_by_age_band(p).collect()}
+    assert got == {
+        (30, "SHOULDER & LAP BELT"): (2, 2, 1.0, 2 / 3),
+        (30, "NONE"): (1, 1, 1.0, 1 / 3),
+        (30, None): (1, 0, 0.0, 1 / 3),
+        (None, "NONE"): (2, 1, 0.5, 1.0),
+    }
