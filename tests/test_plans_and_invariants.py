@@ -113,3 +113,10 @@ def test_bucketed_storage_removes_unit_key_shuffles(spark, sf0001, scratch):
         analyses.licensed_hit_and_run(bucketed["units"], bucketed["persons"]).toPandas(),
         analyses.licensed_hit_and_run(tables["units"], tables["persons"]).toPandas(),
     )
+
+
+def test_age_band_restraint_report_scans_and_shuffles_persons_once(spark, sf0001):
+    plan = physical_plan(jobs.restraint_use_by_age_band(spark, sf0001))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("ObjectHashAggregate") == 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
