@@ -1,66 +1,79 @@
-"""Connected components of a bipartite graph held as a DataFrame of edges.
-
-Crashes are linked through shared vehicles.  Labels start as the smallest
-crash of each vehicle and spread by alternating two aggregates, vehicle to
-crash and crash to vehicle, each taking the minimum label.  Each round also
-lets a node adopt the label of its label (pointer jumping), so a long chain
-of links settles in a number of rounds that grows with the logarithm of its
-length rather than with the length itself.  Every label is a node of the
-same component and labels only decrease, so the loop ends with every node
-carrying the smallest id of its component.  Labels are checkpointed each
-round to cut the lineage, and the loop stops when a round changes no label
-(one small count per round).
+"""Connected components of links held in DataFrames.
+
+Every node starts with its own id as its label, and labels only decrease.  In
+each round a node looks at the labels its neighbours carry and
+
+* takes the smallest of them,
+* hands that label to the node its old label names, so that a whole tree of
+  nodes moves at once, and
+* takes the label of its label.
+
+Trees therefore merge and flatten together, and the number of rounds grows
+with the logarithm of the number of nodes, whatever the order of ids along a
+chain of links.  There is no limit on rounds: labels are ids of the same
+component and only fall, so the loop must end.  Labels are written to the
+shared working folder each round, which cuts the lineage and survives lost
+executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from crashframe.session import stored
 
 
-def min_label_components(
-    edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def min_label_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """``node``, ``component_id`` for every node with an edge.
 
-    ``edges`` has one row per (node, via) link, e.g. (crash_id, vin).  The
-    component id is the smallest node id of the component.
+    ``edges`` has one row per (node, via) link, e.g. (crash_id, vin): nodes
+    that share a ``via`` are linked.  The component id is the smallest node id
+    of the component.
     """
-    links = edges.select(node, via).distinct().checkpoint(eager=True)
-    via_label = links.groupBy(via).agg(F.min(node).alias("label"))
-    labels = (
-        links.join(via_label, via)
-        .groupBy(node)
-        .agg(F.min("label").alias("label"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        spread = links.join(via_label, via).groupBy(node).agg(F.min("label").alias("label"))
-        new_labels = _jump(spread, node).checkpoint(eager=True)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), node)
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+    links = stored(edges.select(F.col(node).alias("node"), F.col(via).alias("via")).distinct(), "component-links")
+
+    def nearest(labels: DataFrame) -> DataFrame:
+        by_via = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
+        return links.join(by_via, "via").groupBy("node").agg(F.min("label").alias("near"))
+
+    return _settled(links.select("node").distinct(), nearest).toDF(node, "component_id")
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node``, ``component_id`` for every node named in a pair of ``links``."""
+    pairs = links.select(F.col(left).alias("node"), F.col(right).alias("other"))
+    both = stored(pairs.union(pairs.select("other", "node")).distinct(), "component-links")
+
+    def nearest(labels: DataFrame) -> DataFrame:
+        others = labels.withColumnRenamed("node", "other")
+        return both.join(others, "other").groupBy("node").agg(F.min("label").alias("near"))
+
+    return _settled(both.select("node").distinct(), nearest).toDF("node", "component_id")
+
+
+def _settled(nodes: DataFrame, nearest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    labels = nodes.select("node", F.col("node").alias("label"))
+    while True:
+        seen = labels.join(nearest(labels), "node")
+        offers = (
+            seen.select("node", F.least("label", "near").alias("label"))
+            .union(seen.select(F.col("label").alias("node"), F.col("near").alias("label")))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"))
+        )
+        parents = offers.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        before = labels.withColumnRenamed("label", "before")
+        new = stored(
+            offers.join(parents, "label").join(before, "node")
+            .select("node", F.least("label", "parent").alias("label"), "before"),
+            "component-labels",
         )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
-
-
-def _jump(labels: DataFrame, node: str) -> DataFrame:
-    """Each node also takes the label of its label when that is smaller."""
-    parents = labels.select(F.col(node).alias("_parent"), F.col("label").alias("_parent_label"))
-    return (
-        labels.join(parents, labels["label"] == parents["_parent"], "left")
-        .select(node, F.least("label", F.coalesce("_parent_label", "label")).alias("label"))
-    )
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("before")).isEmpty():
+            return labels
 
 
 def with_component_size(components: DataFrame, node: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for.  The shuffle partition count is a
 #: starting point; AQE coalesces it at runtime.
@@ -60,3 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written below :func:`checkpoint_root` as Parquet and read again.
+
+    This cuts the lineage and computes the rows once, in files that outlive
+    any executor.  The folder is removed when the application ends.
+    """
+    spark = table.sparkSession
+    folder = new_work_dir(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    table.write.parquet(f"{folder}/rows")
+    return spark.read.schema(table.schema).parquet(f"{folder}/rows")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
+import pytest
 from builders import unit, units
 from pyspark.sql import functions as F
 
+from crashframe.operators.components import linked_components, min_label_components
 from crashframe.plans import linkage
 from crashframe.plans.merge import read_crash_table, replace_crashes, write_crash_table
 from crashframe.sources.tables import read_table
@@ -83,12 +87,23 @@ def test_merge_replaces_whole_crashes_and_repeats_are_no_ops(spark, scratch):
     assert read_crash_table(spark, path).where(F.col("crash_id") == 10).first().veh_hnr_fl == "Y"
 
 
-def test_long_chain_settles_to_its_smallest_crash(spark):
-    # Made-up VINs: VIN i is shared by crashes i and i + 1, a chain of 60 crashes
-    # numbered from the far end so labels must travel the whole chain.
-    rows = []
-    for i in range(59):
-        vin = f"V{i:016d}"
-        rows += [unit(1000 - i, 1 + i % 3, vin=vin), unit(1000 - i - 1, 4 + i % 3, vin=vin)]
-    got = {r.crash_id: (r.component_id, r.component_size) for r in linkage.vehicle_linked_crashes(units(spark, rows)).collect()}
-    assert got == {c: (941, 60) for c in range(941, 1001)}
+@pytest.mark.parametrize("order", ["smallest last", "shuffled"])
+def test_long_chains_settle_whatever_the_order_of_ids(spark, order):
+    # Link i joins the i-th and the next crash of a chain of 300.
+    ids = [*range(2, 301), 1]
+    if order == "shuffled":
+        random.Random(5).shuffle(ids)
+    edges = [(c, i + k) for i, c in enumerate(ids) for k in (0, 1)] + [(900, "other"), (901, "other")]
+    frame = spark.createDataFrame([(c, str(v)) for c, v in edges], "crash_id long, vin string")
+    got = {r.crash_id: r.component_id for r in min_label_components(frame, "crash_id", "vin").collect()}
+    assert got == {**dict.fromkeys(range(1, 301), 1), 900: 900, 901: 900}
+
+
+def test_linked_components_match_union_find(spark):
+    rng = random.Random(9)
+    pairs = [(rng.randrange(200), rng.randrange(200)) for _ in range(120)]
+    expected = brute_force_components([(n, i) for i, pair in enumerate(pairs) for n in pair])
+    frame = spark.createDataFrame(pairs, "a long, b long")
+    got = {r.node: r.component_id for r in linked_components(frame, "a", "b").collect()}
+    assert got == {n: expected[n][0] if n in expected else n for pair in pairs for n in pair}
+    assert linked_components(frame.limit(0), "a", "b").collect() == []
