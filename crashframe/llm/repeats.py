@@ -59,8 +59,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
     )
-    long_texts = texts.where(F.octet_length("text") >= LENGTH)
-    anchors = stored(long_texts.mapInArrow(_anchors, ANCHORS), "repeat-anchors")
+    anchors = stored(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_anchors, ANCHORS), "repeat-anchors")
     place = F.struct("doc_id", "text_key", "begin", "before", "size")
     contexts = stored(
         anchors.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("place")),
@@ -75,7 +74,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.collect_list(F.struct("anchor", "begin", "before", "size")).alias("spots")
     )
     partly = (
-        _of_same_text(long_texts, spots, "inner")
+        _of_same_text(texts, spots, "inner")
         .mapInArrow(_contexts, CONTEXTS)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
