@@ -8,14 +8,18 @@ every linked pair without comparing all pairs:
 2. A document is filed under its ``KEYS`` smallest shingle hashes.  At the
    asked similarity two documents have no key in common with a probability of
    0.25 ** KEYS, far below the odds that two 64-bit hashes collide.
-3. Shingles are hashed into ``GROUPS`` groups, and the counts per group make a
-   document a point.  The summed minima of two points' coordinates bound the
-   overlap of their sets from above.
-4. Documents under one key are first held against the key's smallest id, which
-   joins a dense group of copies at once.  What is still apart is indexed in an
-   R-tree of points, whose pages are skipped when their bound is too low.
+3. Shingles are hashed into groups, and the counts per group make a document a
+   point.  The summed minima of two points' coordinates bound the overlap of
+   their sets from above.  Larger sets have more groups, a power of two, so that
+   the bound stays sharp; points fold to fewer groups where they are compared.
+4. Documents under one key are first held against one of them, which joins dense
+   groups of copies without looking at all their pairs: the one whose keys most
+   documents share, as an original's are, then others drawn by lot.  What is still apart is indexed in an R-tree of points,
+   whose pages are skipped when their bound is too low.  A pair is taken up only
+   under the first key that its documents share.
 5. Surviving pairs are verified on the whole sets, and links settle into
-   components.
+   components.  A pair belongs to one cell, a part of a key or two, so a set is
+   sent once per cell instead of once per pair.
 
 A key that many documents share is dealt out in parts of ``PART`` documents,
 so no task holds more than two parts.
@@ -27,7 +31,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.llm.textbytes import BASE, mixed, powers, text_slices, word_hashes
@@ -36,12 +40,15 @@ from crashframe.session import stored
 
 WORDS = 5
 KEYS = 24
-GROUPS = 128
-PART = 4096
+#: Groups of the smallest sets and of tree pages, and shingles per group, at most, in larger sets.
+GROUPS = 64
+GROUP_SHINGLES = 1
+PART = 2048
 PAGE = 32
+DRAWS = 2
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, counts binary"
-PAIR = "left_id long, right_id long"
+PAIR = "cell long, left_id long, right_id long"
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,23 +64,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sketches = stored(texts.mapInArrow(_sketches, SKETCH), "shingle-sketches")
     same = ["set_a", "set_b", "n_shingles"]
     classes = sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("member"))
-    members = sketches.join(classes.withColumnRenamed("member", "doc_id"), ["doc_id", *same], "left_semi")
+    first = classes.withColumnRenamed("member", "doc_id")
+    members = stored(
+        sketches.join(first, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", "keys", "counts"), "shingle-classes"
+    )
 
     filed = members.select("doc_id", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("head")).where("size > 1")
+    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     filed = stored(filed.join(shared, "key"), "shingle-keys")
-    suspects = filed.select("doc_id").distinct()
-    points = members.select("doc_id", "n_shingles", "counts").join(suspects, "doc_id", "left_semi")
-    sets = stored(
-        texts.join(suspects, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets"
-    )
-
-    to_head = filed.where("doc_id <> head").select(F.col("head").alias("left_id"), F.col("doc_id").alias("right_id"))
-    links = stored(_verified(_bounded(to_head.distinct(), points), sets), "shingle-links")
-    groups = linked_components(links, "left_id", "right_id")
-    apart = _still_apart(filed, groups, points)
-    more = _verified(apart.mapInArrow(_tree_pairs, PAIR).distinct(), sets)
-    links = stored(links.select("left_id", "right_id").union(more), "shingle-links")
+    filed = stored(filed.join(filed.groupBy("doc_id").agg(F.sum("size").alias("sharing")), "doc_id"), "shingle-keys")
+    points = members.select("doc_id", "n_shingles", "counts")
+
+    links, labels = None, None
+    for draw in range(DRAWS):
+        found = _verified(_bounded(_with_drawn(_grouped(filed, labels), draw), points), texts)
+        links = found if links is None else links.union(found)
+        labels = linked_components(links, "left_id", "right_id")
+    apart = _still_apart(_grouped(filed, labels), members)
+    links = links.union(_verified(apart.mapInArrow(_tree_pairs, PAIR), texts))
     labels = linked_components(links, "left_id", "right_id")
 
     named = classes.join(labels, classes["member"] == labels["node"], "left").select(
@@ -84,6 +92,39 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
+def _parts() -> Column:
+    return F.ceil(F.col("size") / PART).cast("int")
+
+
+def _part() -> Column:
+    """Which part of its key a document is in."""
+    return F.pmod(F.xxhash64("doc_id"), _parts()).cast("int")
+
+
+def _grouped(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Adds the group that each document has been linked to so far."""
+    if labels is None:
+        return filed.withColumn("group", F.col("doc_id"))
+    named = labels.toDF("doc_id", "group")
+    return filed.join(named, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+
+
+def _with_drawn(grouped: DataFrame, draw: int) -> DataFrame:
+    """Pairs of each key's most sharing or drawn document with those of other groups, each pair once."""
+    lot = F.xxhash64("doc_id", F.lit(draw)) if draw else -F.col("sharing")
+    drawn = grouped.groupBy("key").agg(F.min(F.struct(lot, "doc_id", "group")).alias("drawn"))
+    return (
+        grouped.join(drawn, "key")
+        .where(F.col("group") != F.col("drawn.group"))
+        .select(
+            F.xxhash64("drawn.doc_id", _part()).alias("cell"),
+            F.least("doc_id", "drawn.doc_id").alias("left_id"), F.greatest("doc_id", "drawn.doc_id").alias("right_id"),
+        )
+        .groupBy("left_id", "right_id")
+        .agg(F.min("cell").alias("cell"))
+    )
+
+
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """Pairs whose group counts allow the overlap that a link needs."""
     left = points.toDF("left_id", "left_size", "left_counts")
@@ -91,26 +132,33 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(right, "right_id").join(left, "left_id").mapInArrow(_bounded_pairs, PAIR)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left, right = sets.toDF("left_id", "left_set"), sets.toDF("right_id", "right_set")
-    return pairs.join(right, "right_id").join(left, "left_id").mapInArrow(_linked_pairs, PAIR)
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that link, by the whole shingle sets of the documents they name."""
+    pairs = stored(pairs, "shingle-pairs")
+    named = stored(pairs.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct(), "shingle-suspects")
+    sets = stored(
+        texts.join(named, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "shingle-sets"
+    )
+    wanted = pairs.select("cell", F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct()
+    sent = wanted.join(sets, "doc_id").select("cell", "doc_id", F.lit(None).cast("long").alias("other_id"), "shingles")
+    asked = pairs.select("cell", "left_id", "right_id", F.lit(None).cast("binary"))
+    return stored(
+        sent.union(asked).repartition("cell").sortWithinPartitions("cell", F.col("other_id").asc_nulls_first())
+        .mapInArrow(_linked_pairs, "left_id long, right_id long"),
+        "shingle-links",
+    )
 
 
-def _still_apart(filed: DataFrame, groups: DataFrame, points: DataFrame) -> DataFrame:
+def _still_apart(placed: DataFrame, members: DataFrame) -> DataFrame:
     """Points under each key whose documents are in several groups, dealt out in pairs of parts."""
-    placed = filed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "key", "size", F.coalesce("component_id", "doc_id").alias("group")
-    )
     split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    parts = F.ceil(F.col("size") / PART).cast("int")
-    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     return (
         placed.join(split, "key", "left_semi")
-        .withColumns({"part": part, "other": F.explode(F.sequence(F.lit(0), parts - 1))})
-        .join(points, "doc_id")
+        .withColumns({"part": _part(), "other": F.explode(F.sequence(F.lit(0), _parts() - 1))})
+        .join(members, "doc_id")
         .select(
             "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-            "part", "doc_id", "group", "n_shingles", "counts",
+            "part", "doc_id", "group", "n_shingles", "counts", "keys",
         )
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
@@ -145,8 +193,7 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a.append(found.sum(dtype=np.uint64))
             b.append(mixed(found).sum(dtype=np.uint64))
             keys.append(found[:KEYS])
-            groups = np.bincount((mixed(found) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-            counts.append(_packed(groups))
+            counts.append(_point(found))
         ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
         yield pa.record_batch(
             [
@@ -167,14 +214,27 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([rows.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Four byte planes of 32-bit counts: the high ones are nearly always zero and compress away."""
+def _point(shingles: np.ndarray) -> bytes:
+    """Counts per group, as four byte planes: the high ones are nearly always zero and compress away."""
+    groups = max(GROUPS, 1 << (len(shingles) // GROUP_SHINGLES).bit_length())
+    counts = np.bincount((mixed(shingles) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    planes = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 4, GROUPS)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int32)
+def _counts(point: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(point.as_buffer(), np.uint8).reshape(4, -1)
+    return planes[0].astype(np.int32) if not planes[1:].any() else planes.T.copy().view("<i4")[:, 0]
+
+
+def _folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same counts over fewer groups."""
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(0, dtype=np.int32)
+
+
+def _most_shared(left: np.ndarray, right: np.ndarray) -> int:
+    """Bound of the overlap of two sets by the finest groups that both have."""
+    groups = min(len(left), len(right))
+    return int(np.minimum(_folded(left, groups), _folded(right, groups)).sum())
 
 
 def _enough(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -182,28 +242,31 @@ def _enough(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return 7 * overlap >= 3 * sizes
 
 
-def _pairs(left: object, right: object) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left_id", "right_id"])
-
-
 def _bounded_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            overlap = np.minimum(_points(batch.column("left_counts")), _points(batch.column("right_counts"))).sum(1)
+            points = (map(_counts, batch.column(c)) for c in ("left_counts", "right_counts"))
+            overlap = np.array([_most_shared(a, b) for a, b in zip(*points, strict=True)])
             sizes = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
-            kept = batch.filter(pa.array(_enough(overlap, sizes)))
-            yield _pairs(kept.column("left_id"), kept.column("right_id"))
+            yield batch.filter(pa.array(_enough(overlap, sizes))).select(["cell", "left_id", "right_id"])
 
 
 def _linked_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links among the pairs of each cell; the sets of a cell come before its pairs."""
+    cell, sets = None, {}
     for batch in batches:
-        linked = []
-        for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-            a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-            overlap = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(bool(_enough(overlap, len(a) + len(b))))
-        kept = batch.filter(pa.array(linked, pa.bool_()))
-        yield _pairs(kept.column("left_id"), kept.column("right_id"))
+        left, right = [], []
+        for here, one, other, shingles in zip(*batch.columns, strict=True):
+            if here != cell:
+                cell, sets = here, {}
+            if shingles.is_valid:
+                sets[one.as_py()] = np.frombuffer(shingles.as_py(), np.uint64)
+                continue
+            a, b = sets[one.as_py()], sets[other.as_py()]
+            if _enough(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)):
+                left.append(one.as_py())
+                right.append(other.as_py())
+        yield pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["left_id", "right_id"])
 
 
 class CountTree:
@@ -220,6 +283,16 @@ class CountTree:
             pages = np.arange(0, len(tops), PAGE)
             self.levels.append((np.maximum.reduceat(tops, pages), np.minimum.reduceat(least, pages)))
 
+    def join(self) -> Iterator[np.ndarray]:
+        """For every point as given, the numbers of the points it may link with."""
+        points, sizes = np.empty_like(self.points), np.empty_like(self.sizes)
+        points[self.order], sizes[self.order] = self.points, self.sizes
+        if len(points) <= PAGE:
+            shared = np.minimum(points[:, None], points).sum(2)
+            yield from map(np.flatnonzero, _enough(shared, sizes[:, None] + sizes))
+        else:
+            yield from map(self.search, points, sizes)
+
     def search(self, point: np.ndarray, size: int) -> np.ndarray:
         """Numbers of the points whose summed minima with ``point`` allow a link."""
         found = np.arange(len(self.levels[-1][0]))
@@ -236,18 +309,32 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of documents of different groups that the tree of each (key, low, high) lets through."""
     for block in runs(batches, ["key", "low", "high"]):
         ids, group, part = (block.column(c).to_numpy() for c in ("doc_id", "group", "part"))
-        points, sizes = _points(block.column("counts")), block.column("n_shingles").to_numpy()
-        across = block.column("low")[0].as_py() != block.column("high")[0].as_py()
-        tree = CountTree(points, sizes)
+        fine, sizes = list(map(_counts, block.column("counts"))), block.column("n_shingles").to_numpy()
+        key, low, high = (block.column(c)[0].as_py() for c in ("key", "low", "high"))
+        # Keys of each document before this one, padded with the key itself.
+        before = np.full((len(ids), KEYS), key)
+        for i, keys in enumerate(block.column("keys")):
+            earlier = keys.values.to_numpy()
+            earlier = earlier[earlier < key]
+            before[i, : len(earlier)] = earlier
+        tree = CountTree(np.array([_folded(f, GROUPS) for f in fine]), sizes)
         left, right = [], []
-        for i in range(len(ids)):
-            near = tree.search(points[i], sizes[i])
+        for i, near in enumerate(tree.join()):
             near = near[(ids[near] > ids[i]) & (group[near] != group[i])]
-            if across:
+            if low != high:
                 near = near[part[near] != part[i]]
-            left.append(np.full(len(near), ids[i]))
-            right.append(ids[near])
-        yield _pairs(np.concatenate(left), np.concatenate(right))
+            if len(near):
+                near = near[~np.isin(before[near], before[i][before[i] < key]).any(1)]
+            for j in near:
+                if _enough(_most_shared(fine[i], fine[j]), sizes[i] + sizes[j]):
+                    left.append(ids[i])
+                    right.append(ids[j])
+        if left:
+            cell = mixed(np.array([key], np.int64).view(np.uint64) + np.uint64(low << 32 | high)).view(np.int64)
+            yield pa.record_batch(
+                [pa.array(np.repeat(cell, len(left))), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
+                ["cell", "left_id", "right_id"],
+            )
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
