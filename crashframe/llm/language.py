@@ -143,15 +143,15 @@ def _vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _separate(vectors: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, both classes weighing the same; accelerated descent."""
-    target = np.where(positive, 1.0, -1.0)
+    target = np.where(positive, 1, -1).astype(np.float32)
     if positive.all() or not positive.any():
         return vectors.mean(0) * target[0]
-    weight = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum())
-    here = ahead = np.zeros(vectors.shape[1])
+    weight = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32)
+    here = ahead = np.zeros(vectors.shape[1], np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - target * (vectors @ ahead))
-        slope = penalty * ahead - 2 * ((weight * target * short) @ vectors)
-        new = ahead - 0.45 * slope
-        ahead = new + step / (step + 3) * (new - here)
+        slope = np.float32(penalty) * ahead - 2 * ((weight * target * short) @ vectors)
+        new = ahead - np.float32(0.45) * slope
+        ahead = new + np.float32(step / (step + 3)) * (new - here)
         here = new
     return here
