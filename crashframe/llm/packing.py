@@ -17,7 +17,9 @@ So no sequence needs padding, and most short documents stay whole.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -31,8 +33,10 @@ from pyspark.sql import functions as F
 UNITS = 32
 DEPTH = 4
 BLOCK_TOKENS = 4 << 20
-#: Words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 200_000
+#: Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
+KNOWN_WORDS = 1_000_000
+#: A full stop or comma that ends a word.
+CLOSING = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -66,6 +70,7 @@ def packed(
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pack, PIECE)
 
 
+@lru_cache(maxsize=2)
 def _encoder(model: str, end_id: int) -> Callable[[str], bytes]:
     """Text to little-endian ids.  Ids of a word don't depend on its neighbours, so frequent ones are looked up."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,19 +79,18 @@ def _encoder(model: str, end_id: int) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(model)
     end = np.uint32(end_id).tobytes()
 
-    class Known(dict):
-        def __missing__(self, word: str) -> bytes:
-            ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(word) <= 64:
-                self[word] = ids
-            return ids
-
-    known = Known()
+    known: dict[str, bytes] = {}
 
     def encode(text: str) -> bytes:
+        # A full stop or comma between a letter and white space is a token of its own anyway.
+        words = CLOSING.sub(r" \1", text).replace("\n", " ").split(" ")
+        new = list({w for w in words if w not in known})
         if len(known) > KNOWN_WORDS:
             known.clear()
-        return b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) + end
+            new = list(set(words))
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[word] = array("I", found.ids).tobytes()
+        return b"".join(map(known.__getitem__, words)) + end
 
     return encode
 
