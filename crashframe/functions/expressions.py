@@ -121,11 +121,13 @@ def strict_int(c: ColumnLike) -> Column:
 
 
 def strict_decimal(c: ColumnLike) -> Column:
-    """Double of a text of digits with at most one decimal point; else NULL."""
+    """Double of a text of digits with at most one decimal point; else NULL.
+
+    A numeric column passes through unchanged, whatever its numbers look like as text.
+    """
     col = _col(c)
-    return F.when(
-        col.cast("string").rlike(_DECIMAL), col.cast("string").try_cast("double")
-    )
+    valid = (F.typeof(col) != "string") | col.cast("string").rlike(_DECIMAL)
+    return F.when(valid, col.try_cast("double"))
 
 
 def age_years(c: ColumnLike, low: int = 0, high: int = 110) -> Column:

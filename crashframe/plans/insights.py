@@ -252,7 +252,7 @@ def state_make_rollup(units: DataFrame) -> DataFrame:
     for level, group in levels:
         per_unit = rows.groupBy(*group, *UNIT).agg(F.sum(null_as_zero("death_cnt")).alias("_deaths"))
         totals = per_unit.groupBy(*group).agg(
-            _count("units"), F.sum("_deaths").cast("bigint").alias("deaths")
+            _count("units"), F.coalesce(F.sum("_deaths"), F.lit(0)).cast("bigint").alias("deaths")
         )
         parts.append(
             totals.select(

@@ -30,10 +30,15 @@ def _by_bucket(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", BUCKET_COLUMN)
 
 
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    """Adds the bucket, and notes the number of buckets in the schema that Parquet keeps."""
+    return df.withColumn(BUCKET_COLUMN, crash_bucket(buckets)).withMetadata("crash_id", {BUCKET_COLUMN: buckets})
+
+
 def write_crash_table(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Stores ``df`` at ``path`` partitioned by crash bucket, replacing the table."""
     (
-        _by_bucket(df.withColumn(BUCKET_COLUMN, crash_bucket(buckets)))
+        _by_bucket(_bucketed(df, buckets))
         .write.mode("overwrite")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)
@@ -45,25 +50,24 @@ def read_crash_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 
-def replace_crashes(
-    spark: SparkSession, path: str, delivery: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def replace_crashes(spark: SparkSession, path: str, delivery: DataFrame) -> None:
     """Replaces every stored row of each crash in ``delivery`` with the delivered rows.
 
     Crashes absent from the delivery keep their rows exactly, repeats
     included.  ``delivery`` must have the table's columns.
     """
-    columns = read_crash_table(spark, path).columns
-    delivered = delivery.select(*columns).withColumn(BUCKET_COLUMN, crash_bucket(buckets))
+    stored = read_crash_table(spark, path)
+    columns, buckets = stored.columns, stored.schema["crash_id"].metadata[BUCKET_COLUMN]
+    delivered = _bucketed(delivery.select(*columns), buckets)
     delivered_crashes = delivered.select("crash_id").distinct()
-    # At most ``buckets`` rows: safe to broadcast, and it lets the scan skip
+    # At most one row per bucket: safe to broadcast, and it lets the scan skip
     # untouched bucket folders.
     touched = F.broadcast(delivered.select(BUCKET_COLUMN).distinct())
     current = spark.read.parquet(path).join(touched, BUCKET_COLUMN, "left_semi")
     kept = current.join(delivered_crashes, "crash_id", "left_anti")
     rewritten = kept.select(*columns, BUCKET_COLUMN).unionByName(delivered).checkpoint(eager=True)
     (
-        _by_bucket(rewritten)
+        _by_bucket(_bucketed(rewritten, buckets))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)

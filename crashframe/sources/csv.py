@@ -56,9 +56,12 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
 
     Header names are matched regardless of case and order, so a file whose
     columns come in another order still loads correctly; a value that does
-    not fit its declared type loads as NULL.  Missing columns are an error.
+    not fit its declared type loads as NULL.  Missing columns are an error, and
+    so are files of one folder whose columns come in different orders.
     """
-    raw = _strip_bom(spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path))
+    raw = _strip_bom(
+        spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").csv(path)
+    )
     by_lower = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
@@ -74,6 +77,8 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as headed CSV into folder ``path``, replacing its contents.
 
-    An empty result still leaves a file holding the header line.
+    An empty result still leaves a file holding the header line.  A lone column
+    is always quoted: its NULLs would otherwise be blank lines, which Spark drops.
+    They read back as empty strings.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", len(df.columns) == 1).csv(path)

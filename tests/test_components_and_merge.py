@@ -78,10 +78,10 @@ def test_merge_replaces_whole_crashes_and_repeats_are_no_ops(spark, scratch):
     delivery = units(spark, [unit(10, 1, veh_make_id="NEW", veh_hnr_fl="Y"), unit(12, 1, veh_make_id="ADDED")])
     path = f"{scratch}/table"
     write_crash_table(current, path, buckets=4)
-    replace_crashes(spark, path, delivery, buckets=4)
+    replace_crashes(spark, path, delivery)
     once = sorted((r.crash_id, r.unit_nbr, r.veh_make_id) for r in read_crash_table(spark, path).collect())
     assert once == [(10, 1, "NEW"), (11, 1, "KEEP"), (11, 1, "KEEP"), (12, 1, "ADDED")]
-    replace_crashes(spark, path, delivery, buckets=4)
+    replace_crashes(spark, path, delivery)
     twice = sorted((r.crash_id, r.unit_nbr, r.veh_make_id) for r in read_crash_table(spark, path).collect())
     assert twice == once
     assert read_crash_table(spark, path).where(F.col("crash_id") == 10).first().veh_hnr_fl == "Y"

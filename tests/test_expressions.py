@@ -28,6 +28,10 @@ def test_strict_int_is_idempotent_on_integers(spark):
     assert evaluate(spark, X.strict_int, [5, None, -2], "int") == [5, None, -2]
 
 
+def test_strict_decimal_is_idempotent_on_numbers(spark):
+    assert evaluate(spark, X.strict_decimal, [0.0005, 12345678.0, None], "double") == [0.0005, 12345678.0, None]
+
+
 def test_strict_decimal(spark):
     values = ["0.12", "12", ".5", "3.", "NA", "", "-0.1", "1.2.3", " 0.1", None]
     assert evaluate(spark, X.strict_decimal, values) == [0.12, 12.0, 0.5, 3.0, None, None, None, None, None, None]

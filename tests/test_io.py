@@ -8,6 +8,7 @@ import os
 import pytest
 from builders import unit, units
 from duckdb_compare import assert_same_rows, duckdb_result
+from pyspark.sql.types import StructType
 
 from crashframe.plans import reference_sql
 from crashframe.plans.batch import run_all
@@ -145,3 +146,16 @@ def test_input_paths_may_be_globs(spark, sf0001, scratch):
     globbed = {name: os.path.join(paths[name], "part-*") for name in TABLE_NAMES}
     tables = load_crash_tables(spark, {"dev": {"input": globbed}}, "dev")
     assert tables["units"].count() == read_table(spark, sf0001, "units").count()
+
+
+def test_lone_null_column_keeps_its_rows(spark, scratch):
+    csv_io.write_csv(spark.createDataFrame([(None,), ("Texas",)], "state string"), f"{scratch}/states")
+    assert sorted(r.state for r in csv_io.read_csv(spark, f"{scratch}/states").collect()) == ["", "Texas"]
+
+
+def test_columns_in_different_orders_are_an_error(spark, scratch):
+    spark.createDataFrame([(1, 2)], "crash_id int, unit_nbr int").write.option("header", True).csv(f"{scratch}/mixed")
+    spark.createDataFrame([(2, 1)], "unit_nbr int, crash_id int").write.mode("append").option("header", True).csv(f"{scratch}/mixed")
+    schema = StructType.fromDDL("crash_id int, unit_nbr int")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_io.read_csv_typed(spark, f"{scratch}/mixed", schema).collect()
