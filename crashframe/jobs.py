@@ -145,6 +145,11 @@ def charge_repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.charge_repeat_rows(_t(spark, tables_dir, "charges"))
 
 
+def charge_fanout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All charges rows of crashes that name more than two charged units or person numbers."""
+    return profiling.charge_fanout_rows(_t(spark, tables_dir, "charges"))
+
+
 def damage_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crashes with more than three property-damage rows."""
     return profiling.damage_repeats(_t(spark, tables_dir, "damages"))

@@ -342,3 +342,11 @@ def orphan_rows_report(
             F.sum("orphan_rows").cast("bigint").alias("orphan_rows"),
         )
     )
+
+
+def charge_fanout_rows(charges: DataFrame) -> DataFrame:
+    """Every charges row, repeats included, of crashes in one of the two charge fan-out reports."""
+    suspects = charged_units_per_crash(charges).select("crash_id").union(
+        charged_persons_per_crash(charges).select("crash_id")
+    )
+    return drill_down(charges, suspects, ["crash_id"])
