@@ -35,8 +35,9 @@ DEPTH = 4
 BLOCK_TOKENS = 4 << 20
 #: Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
 KNOWN_WORDS = 1_000_000
-#: A full stop or comma that ends a word.
-CLOSING = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+#: Punctuation between a letter and white space.  It is encoded apart from the word before it anyway.
+#: Apostrophes begin endings like 's, and <|> enclose special tokens; those stay with their word.
+CLOSING = re.compile(r"([!-&(-/:;=?@\[-`{}~](?<=[^\W\d_].)[!-&(-/:;=?@\[-`{}~]*)(?=[ \n])")
 
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -55,7 +56,7 @@ def packed(
     is a power of two.  NULL or empty text is one piece with ``end_id`` alone.
     Repeated rows are packed as often as they occur.  Other columns are ignored.
     The tokenizer file is read on the driver and sent to the executors; its
-    pre-tokenizer must part texts at spaces and line feeds.
+    pre-tokenizer must part texts at spaces and line feeds, and letters from punctuation.
     """
     if window < UNITS or window & (window - 1):
         raise ValueError(f"window must be a power of two of at least {UNITS}")
@@ -76,20 +77,31 @@ def _encoder(model: str, end_id: int) -> Callable[[str], bytes]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(model)
+    tokenizer, of_normalized = Tokenizer.from_str(model), Tokenizer.from_str(model)
+    normalizer = tokenizer.normalizer
+    of_normalized.normalizer = None
     end = np.uint32(end_id).tobytes()
 
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes] = {"": b""}
+
+    def learn(words: list[str]) -> None:
+        # Normalizing a word alone costs about as much as encoding it, so all are normalized in one go.
+        # Where that alters the number of words, as with a tab in one, each is encoded as it stands.
+        normal = normalizer.normalize_str(" ".join(words)).split(" ") if normalizer and words else words
+        coder = of_normalized
+        if len(normal) != len(words):
+            normal, coder = words, tokenizer
+        new = list(set(normal).difference(known))
+        for word, found in zip(new, coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[word] = array("I", found.ids).tobytes()
+        known.update(zip(words, map(known.__getitem__, normal), strict=True))
 
     def encode(text: str) -> bytes:
-        # A full stop or comma between a letter and white space is a token of its own anyway.
         words = CLOSING.sub(r" \1", text).replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in known})
         if len(known) > KNOWN_WORDS:
             known.clear()
-            new = list(set(words))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = array("I", found.ids).tobytes()
+            known[""] = b""
+        learn(list(set(words).difference(known)))
         return b"".join(map(known.__getitem__, words)) + end
 
     return encode
