@@ -395,20 +395,20 @@ def approx_age_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- typed tables, linkage and risk -------------------------------------------
 
 
-def units_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def units_typed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Typed units table, written with its quarantine; returns the written table."""
     units = _t(spark, tables_dir, "units")
     paths = typed.store_typed(
-        typed.typed_units(units), typed.units_quarantine(units), new_work_dir(spark, "units-typed")
+        typed.typed_units(units), typed.units_quarantine(units), folder or new_work_dir(spark, "units-typed")
     )
     return spark.read.parquet(paths["table"])
 
 
-def persons_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persons_typed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Typed persons table, written with its quarantine; returns the written table."""
     persons = _t(spark, tables_dir, "persons")
     paths = typed.store_typed(
-        typed.typed_persons(persons), typed.persons_quarantine(persons), new_work_dir(spark, "persons-typed")
+        typed.typed_persons(persons), typed.persons_quarantine(persons), folder or new_work_dir(spark, "persons-typed")
     )
     return spark.read.parquet(paths["table"])
 
@@ -425,19 +425,21 @@ def fatality_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streaming ----------------------------------------------------------------
+# Each job keeps its table and its progress in ``folder``.  Started again with the
+# same folder it goes on where it stopped; without one it begins anew.
 
 
-def units_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def units_stream_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streams units into a de-duplicated table; returns the table once caught up."""
-    work = new_work_dir(spark, "units-stream")
+    work = folder or new_work_dir(spark, "units-stream")
     source = stream_source(spark, tables_dir, "units")
     pipelines.ingest_units(spark, source, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(UNITS).parquet(f"{work}/table")
 
 
-def charges_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def charges_stream_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streams charges into a clean table and a quarantine; returns the clean table."""
-    work = new_work_dir(spark, "charges-stream")
+    work = folder or new_work_dir(spark, "charges-stream")
     source = stream_source(spark, tables_dir, "charges")
     for query in pipelines.ingest_charges(
         spark, source, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
@@ -446,17 +448,17 @@ def charges_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.schema(CHARGES).parquet(f"{work}/table")
 
 
-def make_casualties_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def make_casualties_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running injuries and deaths per make over streamed units."""
-    work = new_work_dir(spark, "make-casualties-stream")
+    work = folder or new_work_dir(spark, "make-casualties-stream")
     source = stream_source(spark, tables_dir, "units")
     pipelines.make_casualties(spark, source, f"{work}/result", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/result")
 
 
-def alcohol_zip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alcohol_zip_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running alcohol-related crashes per driver ZIP over streamed units."""
-    work = new_work_dir(spark, "alcohol-zip-stream")
+    work = folder or new_work_dir(spark, "alcohol-zip-stream")
     source = stream_source(spark, tables_dir, "units")
     persons = _t(spark, tables_dir, "persons")
     pipelines.alcohol_zips(spark, source, persons, f"{work}/result", f"{work}/checkpoint").awaitTermination()

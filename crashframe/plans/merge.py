@@ -3,17 +3,24 @@
 The table is stored as Parquet partitioned by a crash bucket, a fixed hash
 of ``crash_id``.  A merge rewrites only the buckets that hold a re-delivered
 crash: their current rows minus the re-delivered crashes, plus the
-re-delivery.  The new bucket contents are checkpointed to the shared
-checkpoint folder before the buckets are overwritten, so the write never
-reads the files it replaces, and a repeated merge of the same delivery
-yields the same table.
+re-delivery.  A repeated merge of the same delivery yields the same table.
+
+The new bucket contents are first written whole to a ``_merge-`` folder inside
+the table, which readers skip, and marked as staged; only then are the buckets
+overwritten.  If that stops midway, buckets can be missing from the table, but
+not from the staged rows: :func:`finish_merges` puts them in place, and every
+merge begins with it.  One merge of a table runs at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashframe.session import file_system
+
 BUCKET_COLUMN = "crash_bucket"
 #: Number of crash buckets; bounds the size of the broadcast bucket list.
 DEFAULT_BUCKETS = 64
@@ -50,12 +57,39 @@ def read_crash_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
 
 
+def _put_in_place(spark: SparkSession, path: str, merge: str) -> None:
+    """Overwrites the buckets of the table that the staged rows of ``merge`` belong to."""
+    staged = spark.read.parquet(f"{merge}/rows")
+    (
+        _by_bucket(_bucketed(staged, staged.schema["crash_id"].metadata[BUCKET_COLUMN]))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Completes a merge that stopped after its rows were staged.
+
+    A merge that stopped earlier has not touched the table and is ignored.
+    The folders of stopped merges are kept; they are no longer needed after this.
+    """
+    files, to_path = file_system(spark, path)
+    for entry in files.listStatus(to_path(path)):
+        merge = f"{path}/{entry.getPath().getName()}"
+        if files.exists(to_path(f"{merge}/staged")) and not files.exists(to_path(f"{merge}/done")):
+            _put_in_place(spark, path, merge)
+            files.create(to_path(f"{merge}/done")).close()
+
+
 def replace_crashes(spark: SparkSession, path: str, delivery: DataFrame) -> None:
     """Replaces every stored row of each crash in ``delivery`` with the delivered rows.
 
     Crashes absent from the delivery keep their rows exactly, repeats
     included.  ``delivery`` must have the table's columns.
     """
+    finish_merges(spark, path)
     stored = read_crash_table(spark, path)
     columns, buckets = stored.columns, stored.schema["crash_id"].metadata[BUCKET_COLUMN]
     delivered = _bucketed(delivery.select(*columns), buckets)
@@ -65,11 +99,14 @@ def replace_crashes(spark: SparkSession, path: str, delivery: DataFrame) -> None
     touched = F.broadcast(delivered.select(BUCKET_COLUMN).distinct())
     current = spark.read.parquet(path).join(touched, BUCKET_COLUMN, "left_semi")
     kept = current.join(delivered_crashes, "crash_id", "left_anti")
-    rewritten = kept.select(*columns, BUCKET_COLUMN).unionByName(delivered).checkpoint(eager=True)
-    (
-        _by_bucket(_bucketed(rewritten, buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
+    rewritten = kept.select(*columns, BUCKET_COLUMN).unionByName(delivered)
+
+    files, to_path = file_system(spark, path)
+    merge = f"{path}/_merge-{uuid.uuid4().hex}"
+    _bucketed(rewritten, buckets).write.parquet(f"{merge}/rows")
+    files.create(to_path(f"{merge}/staged")).close()
+    _put_in_place(spark, path, merge)
+    files.create(to_path(f"{merge}/done")).close()
+    # The marks go last, so that rows removed in part are never put in place.
+    files.delete(to_path(f"{merge}/rows"), True)
+    files.delete(to_path(merge), True)

@@ -62,6 +62,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system that holds ``folder``, and a function from text to its paths."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(folder).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """``table`` written below :func:`checkpoint_root` as Parquet and read again.
 
@@ -70,9 +76,8 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """
     spark = table.sparkSession
     folder = new_work_dir(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(path)
-    files.deleteOnExit(path)
+    files, to_path = file_system(spark, folder)
+    files.mkdirs(to_path(folder))
+    files.deleteOnExit(to_path(folder))
     table.write.parquet(f"{folder}/rows")
     return spark.read.schema(table.schema).parquet(f"{folder}/rows")

@@ -54,6 +54,15 @@ def _rewrite_each_batch(path: str):
     return write
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once; the state keeps a 256-bit hash of a row, not the row.
+
+    NULL fields are absent from the JSON text that is hashed, so NULL and '' differ.
+    """
+    hashed = rows.withColumn("_row_hash", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    return hashed.dropDuplicates(["_row_hash"]).drop("_row_hash")
+
+
 def ingest_units(
     spark: SparkSession,
     source: str,
@@ -63,7 +72,7 @@ def ingest_units(
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Appends each distinct units row, once, to the Parquet table at ``table``."""
-    rows = read_stream(spark, source, UNITS, max_files_per_trigger).dropDuplicates()
+    rows = _distinct_rows(read_stream(spark, source, UNITS, max_files_per_trigger))
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", table)
     return _start(writer, checkpoint, available_now)
 
@@ -89,7 +98,7 @@ def ingest_charges(
     Quarantined rows keep their repeats.
     """
     rows = read_stream(spark, source, CHARGES, max_files_per_trigger)
-    clean = rows.where(usable_charge()).dropDuplicates()
+    clean = _distinct_rows(rows.where(usable_charge()))
     rejected = rows.where(~usable_charge())
     return [
         _start(

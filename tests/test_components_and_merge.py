@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import duckdb
@@ -10,7 +11,7 @@ from builders import unit, units
 from pyspark.sql import functions as F
 
 from crashframe.operators.components import linked_components, min_label_components
-from crashframe.plans import linkage
+from crashframe.plans import linkage, merge
 from crashframe.plans.merge import read_crash_table, replace_crashes, write_crash_table
 from crashframe.sources.tables import read_table
 
@@ -87,6 +88,25 @@ def test_merge_replaces_whole_crashes_and_repeats_are_no_ops(spark, scratch):
     assert read_crash_table(spark, path).where(F.col("crash_id") == 10).first().veh_hnr_fl == "Y"
 
 
+def test_next_merge_finishes_one_that_stopped_midway(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    write_crash_table(units(spark, [unit(c, 1, veh_make_id="OLD") for c in range(40)]), path, buckets=3)
+
+    def stop_midway(spark, path, merge):
+        # As when the job dies after old buckets were removed and before new ones arrived.
+        os.rename(f"{path}/crash_bucket=1", f"{scratch}/removed")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_put_in_place", stop_midway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            replace_crashes(spark, path, units(spark, [unit(c, 1, veh_make_id="NEW") for c in range(0, 40, 2)]))
+    assert read_crash_table(spark, path).count() < 40
+    replace_crashes(spark, path, units(spark, [unit(1, 1, veh_make_id="LAST")]))
+    found = {r.crash_id: r.veh_make_id for r in read_crash_table(spark, path).collect()}
+    assert found == {c: "NEW" if c % 2 == 0 else "OLD" for c in range(40)} | {1: "LAST"}
+
+
 @pytest.mark.parametrize("order", ["smallest last", "shuffled"])
 def test_long_chains_settle_whatever_the_order_of_ids(spark, order):
     # Link i joins the i-th and the next crash of a chain of 300.

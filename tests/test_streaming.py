@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+from builders import unit, units
 from duckdb_compare import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
+from crashframe import jobs
 from crashframe.streaming import pipelines, reference_sql
 from crashframe.sources.tables import read_table
 
@@ -90,3 +92,18 @@ def test_alcohol_zip_stream_matches_batch(spark, sf0001, scratch):
     assert_same_rows(
         spark.read.parquet(result).toPandas(), duckdb_result(reference_sql("alcohol_zip_stream"), sf0001)
     )
+
+
+def test_rows_differing_in_null_against_empty_text_are_both_kept(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    rows = [unit(1, 1, veh_make_id=None), unit(1, 1, veh_make_id=""), unit(1, 1, veh_make_id="")]
+    units(spark, rows).write.parquet(inbox)
+    table = os.path.join(scratch, "table")
+    pipelines.ingest_units(spark, inbox, table, os.path.join(scratch, "ck")).awaitTermination()
+    assert sorted(str(r.veh_make_id) for r in spark.read.parquet(table).collect()) == ["", "None"]
+
+
+def test_job_started_again_in_its_folder_goes_on(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "job")
+    first = jobs.units_stream_ingest(spark, sf0001, folder).count()
+    assert jobs.units_stream_ingest(spark, sf0001, folder).count() == first > 0
