@@ -1,7 +1,8 @@
 """Fatality risk of a person, learnt from vehicle and person attributes.
 
-A logistic regression (Spark ML, trained with distributed L-BFGS) on one-hot
-encoded attribute labels and a few numbers.  Outcome columns (injury and
+A logistic regression (Spark ML, trained with distributed L-BFGS) on hashed
+attribute labels and a few numbers: however many labels occur, none are
+gathered, and the model has :data:`HASHED_FEATURES` weights.  Outcome columns (injury and
 death counts, severity, death time, transport details) are never features.
 Persons of crashes with an even id train the model; persons of crashes with
 an odd id are scored.
@@ -11,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import age_years, damage_level, normalize_label
@@ -49,6 +50,14 @@ UNIT_CATEGORIES = (
     "fin_resp_type_id",
 )
 NUMERIC_FEATURES = ("age", "age_known", "worst_damage", "damage_known")
+#: Length of the feature vector; a few thousand labels seldom share a place in it.
+HASHED_FEATURES = 1 << 14
+
+
+def _label_hash(column: str) -> Column:
+    """A number for the label, NULL without one.  Numbers, unlike texts, keep Spark's hash aggregate."""
+    label = normalize_label(column)
+    return F.max(F.when(label.isNotNull(), F.xxhash64(label))).alias(column)
 
 
 def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -62,22 +71,16 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
         .cast("double")
         .alias("label"),
         F.max(age_years("prsn_age")).alias("_age"),
-        *[F.max(normalize_label(c)).alias(c) for c in PERSON_CATEGORIES],
+        *[_label_hash(c) for c in PERSON_CATEGORIES],
     )
     worst = F.greatest(damage_level("veh_dmag_scl_1_id"), damage_level("veh_dmag_scl_2_id"))
     vehicles = units.groupBy(*UNIT_KEY).agg(
         F.max(worst).alias("_damage"),
-        *[F.max(normalize_label(c)).alias(c) for c in UNIT_CATEGORIES],
+        *[_label_hash(c) for c in UNIT_CATEGORIES],
     )
     joined = people.join(vehicles, list(UNIT_KEY), "left")
-    # Category labels must be non-empty names for the one-hot encoder.
-    filled = {
-        c: F.when(F.col(c).isNull(), "<missing>").when(F.col(c) == "", "<blank>").otherwise(F.col(c))
-        for c in PERSON_CATEGORIES + UNIT_CATEGORIES
-    }
     return joined.withColumns(
         {
-            **filled,
             "age": F.coalesce(F.col("_age").cast("double"), F.lit(0.0)),
             "age_known": F.col("_age").isNotNull().cast("double"),
             "worst_damage": F.coalesce(F.col("_damage").cast("double"), F.lit(0.0)),
@@ -88,13 +91,14 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 def risk_pipeline(max_iter: int = 50, reg_param: float = 0.05) -> Pipeline:
     categories = list(PERSON_CATEGORIES + UNIT_CATEGORIES)
-    indexed = [f"{c}_idx" for c in categories]
-    encoded = [f"{c}_vec" for c in categories]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=encoded + list(NUMERIC_FEATURES), outputCol="features"),
+            FeatureHasher(
+                inputCols=[*categories, *NUMERIC_FEATURES],
+                outputCol="features",
+                numFeatures=HASHED_FEATURES,
+                categoricalCols=categories,
+            ),
             LogisticRegression(
                 featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param
             ),
@@ -108,8 +112,8 @@ def fatality_risk_scores(persons: DataFrame, units: DataFrame) -> DataFrame:
     The model is fitted on persons of even crash ids; ``risk`` is the
     predicted probability of death.
     """
-    # Written once to the checkpoint folder: the indexers, the optimiser and
-    # the scoring pass then read stored rows instead of recomputing the
+    # Written once to the checkpoint folder: the optimiser and the
+    # scoring pass then read stored rows instead of recomputing the
     # per-person and per-unit aggregates and their join.
     features = person_features(persons, units).checkpoint(eager=True)
     train = features.where(F.col("crash_id") % 2 == 0)
