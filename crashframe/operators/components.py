@@ -42,8 +42,12 @@ def min_label_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     return _settled(links.select("node").distinct(), nearest).toDF(node, "component_id")
 
 
-def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node``, ``component_id`` for every node named in a pair of ``links``."""
+def linked_components(links: DataFrame, left: str, right: str, known: DataFrame | None = None) -> DataFrame:
+    """``node``, ``component_id`` for every node named in a pair of ``links``.
+
+    ``known`` is an earlier result over a part of the same links.  Labels start
+    from it, which saves rounds.
+    """
     pairs = links.select(F.col(left).alias("node"), F.col(right).alias("other"))
     both = stored(pairs.union(pairs.select("other", "node")).distinct(), "component-links")
 
@@ -51,11 +55,15 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
         others = labels.withColumnRenamed("node", "other")
         return both.join(others, "other").groupBy("node").agg(F.min("label").alias("near"))
 
-    return _settled(both.select("node").distinct(), nearest).toDF("node", "component_id")
+    return _settled(both.select("node").distinct(), nearest, known).toDF("node", "component_id")
 
 
-def _settled(nodes: DataFrame, nearest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _settled(
+    nodes: DataFrame, nearest: Callable[[DataFrame], DataFrame], known: DataFrame | None = None
+) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label"))
+    if known is not None:
+        labels = nodes.join(known, "node", "left").select("node", F.coalesce("component_id", "node").alias("label"))
     while True:
         seen = labels.join(nearest(labels), "node")
         offers = (
