@@ -14,15 +14,21 @@ every linked pair without comparing all pairs:
    the bound stays sharp; points fold to fewer groups where they are compared.
 4. Documents under one key are first held against one of them, which joins dense
    groups of copies without looking at all their pairs: the one whose keys most
-   documents share, as an original's are, then others drawn by lot.  What is still apart is indexed in an R-tree of points,
-   whose pages are skipped when their bound is too low.  A pair is taken up only
-   under the first key that its documents share.
+   documents share, as an original's are, then others drawn by lot.  What is
+   still apart is indexed in an R-tree of points, whose pages are skipped when
+   their bound is too low.  A pair is taken up only under the first key that its
+   documents share.
 5. Surviving pairs are verified on the whole sets, and links settle into
    components.  A pair belongs to one cell, a part of a key or two, so a set is
    sent once per cell instead of once per pair.
 
-A key that many documents share is dealt out in parts of ``PART`` documents,
-so no task holds more than two parts.
+A key that more than ``PART`` documents share says little, such as a shingle of a
+licence line.  Documents with at least ``RARE`` rarer keys aren't filed under it:
+a linked document would have to lack all of those, with a probability of
+0.25 ** RARE.  Where a frequent key has to stay, as for a text with thousands of
+near copies, its documents are dealt out in parts of ``PART``, so no task holds
+more than two parts.  Parts of the key's largest group meet only the documents
+outside that group.
 """
 
 from __future__ import annotations
@@ -44,6 +50,7 @@ KEYS = 24
 GROUPS = 64
 GROUP_SHINGLES = 1
 PART = 2048
+RARE = 16
 PAGE = 32
 DRAWS = 2
 
@@ -69,20 +76,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         sketches.join(first, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", "keys", "counts"), "shingle-classes"
     )
 
-    filed = members.select("doc_id", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    filed = stored(filed.join(shared, "key"), "shingle-keys")
-    filed = stored(filed.join(filed.groupBy("doc_id").agg(F.sum("size").alias("sharing")), "doc_id"), "shingle-keys")
+    each = members.select("doc_id", F.size("keys").alias("held"), F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    keyed = stored(
+        each.join(shared, "key").groupBy("doc_id", "held")
+        .agg(F.sum("size").alias("sharing"), F.collect_list(F.struct("key", "size")).alias("keys"))
+        .select("doc_id", "sharing", _telling_keys().alias("keys")),
+        "shingle-keys",
+    )
+    filed = keyed.select("doc_id", "sharing", F.inline("keys"))
     points = members.select("doc_id", "n_shingles", "counts")
 
     links, labels = None, None
     for draw in range(DRAWS):
         found = _verified(_bounded(_with_drawn(_grouped(filed, labels), draw), points), texts)
         links = found if links is None else links.union(found)
-        labels = linked_components(links, "left_id", "right_id")
-    apart = _still_apart(_grouped(filed, labels), members)
+        labels = linked_components(links, "left_id", "right_id", labels)
+    apart = _still_apart(_grouped(filed, labels), points, keyed.select("doc_id", F.col("keys.key").alias("keys")))
     links = links.union(_verified(apart.mapInArrow(_tree_pairs, PAIR), texts))
-    labels = linked_components(links, "left_id", "right_id")
+    labels = linked_components(links, "left_id", "right_id", labels)
 
     named = classes.join(labels, classes["member"] == labels["node"], "left").select(
         *same, F.coalesce("component_id", "member").alias("component_id")
@@ -92,13 +104,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def _parts() -> Column:
-    return F.ceil(F.col("size") / PART).cast("int")
+def _telling_keys() -> Column:
+    """The shared keys of a document without frequent ones, unless it has too few others."""
+    rare = F.col("held") - F.size(F.filter("keys", lambda k: k["size"] > PART))
+    return F.filter("keys", lambda k: (k["size"] <= PART) | (rare < RARE))
 
 
-def _part() -> Column:
-    """Which part of its key a document is in."""
-    return F.pmod(F.xxhash64("doc_id"), _parts()).cast("int")
+def _part(size: str) -> Column:
+    """In which part of ``size`` documents this one is."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / PART)).cast("int")
 
 
 def _grouped(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -117,7 +131,7 @@ def _with_drawn(grouped: DataFrame, draw: int) -> DataFrame:
         grouped.join(drawn, "key")
         .where(F.col("group") != F.col("drawn.group"))
         .select(
-            F.xxhash64("drawn.doc_id", _part()).alias("cell"),
+            F.xxhash64("drawn.doc_id", _part("size")).alias("cell"),
             F.least("doc_id", "drawn.doc_id").alias("left_id"), F.greatest("doc_id", "drawn.doc_id").alias("right_id"),
         )
         .groupBy("left_id", "right_id")
@@ -149,13 +163,26 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Points under each key whose documents are in several groups, dealt out in pairs of parts."""
-    split = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+def _still_apart(placed: DataFrame, points: DataFrame, keys: DataFrame) -> DataFrame:
+    """Points under each key whose documents are in several groups, dealt out in pairs of parts.
+
+    Parts of the largest group count from 0 up, those of the rest from -1 down.
+    """
+    groups = placed.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"))
+    split = (
+        groups.groupBy("key").agg(F.max(F.struct("members", "group")).alias("main"), F.sum("members").alias("all"))
+        .select("key", F.col("main.group").alias("main"), F.col("main.members").alias("inside"), (F.col("all") - F.col("main.members")).alias("outside"))
+        .where("outside > 0")
+    )
+    inside = F.col("group") == F.col("main")
+    last = F.when(inside, -1).otherwise(F.ceil(F.col("inside") / PART) - 1).cast("int")
+    others = F.sequence(-F.ceil(F.col("outside") / PART).cast("int"), last)
     return (
-        placed.join(split, "key", "left_semi")
-        .withColumns({"part": _part(), "other": F.explode(F.sequence(F.lit(0), _parts() - 1))})
-        .join(members, "doc_id")
+        placed.join(split, "key")
+        .withColumn("part", F.when(inside, _part("inside")).otherwise(-1 - _part("outside")))
+        .withColumn("other", F.explode(others))
+        .join(points, "doc_id")
+        .join(keys, "doc_id")
         .select(
             "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
             "part", "doc_id", "group", "n_shingles", "counts", "keys",
@@ -330,7 +357,7 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     left.append(ids[i])
                     right.append(ids[j])
         if left:
-            cell = mixed(np.array([key], np.int64).view(np.uint64) + np.uint64(low << 32 | high)).view(np.int64)
+            cell = mixed(np.array([key], np.int64).view(np.uint64) + np.uint64((low << 32 ^ high) & (1 << 64) - 1)).view(np.int64)
             yield pa.record_batch(
                 [pa.array(np.repeat(cell, len(left))), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
                 ["cell", "left_id", "right_id"],
