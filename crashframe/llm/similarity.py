@@ -50,6 +50,8 @@ KEYS = 24
 GROUPS = 64
 GROUP_SHINGLES = 1
 PART = 2048
+#: Documents verified against a drawn one in one cell.
+CELL = 128
 RARE = 16
 PAGE = 32
 DRAWS = 2
@@ -110,9 +112,9 @@ def _telling_keys() -> Column:
     return F.filter("keys", lambda k: (k["size"] <= PART) | (rare < RARE))
 
 
-def _part(size: str) -> Column:
-    """In which part of ``size`` documents this one is."""
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / PART)).cast("int")
+def _part(size: str, most: int) -> Column:
+    """In which part this document is when ``size`` documents are dealt out in parts of ``most``."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / most)).cast("int")
 
 
 def _grouped(filed: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -131,7 +133,7 @@ def _with_drawn(grouped: DataFrame, draw: int) -> DataFrame:
         grouped.join(drawn, "key")
         .where(F.col("group") != F.col("drawn.group"))
         .select(
-            F.xxhash64("drawn.doc_id", _part("size")).alias("cell"),
+            F.xxhash64("drawn.doc_id", _part("size", CELL)).alias("cell"),
             F.least("doc_id", "drawn.doc_id").alias("left_id"), F.greatest("doc_id", "drawn.doc_id").alias("right_id"),
         )
         .groupBy("left_id", "right_id")
@@ -179,7 +181,7 @@ def _still_apart(placed: DataFrame, points: DataFrame, keys: DataFrame) -> DataF
     others = F.sequence(-F.ceil(F.col("outside") / PART).cast("int"), last)
     return (
         placed.join(split, "key")
-        .withColumn("part", F.when(inside, _part("inside")).otherwise(-1 - _part("outside")))
+        .withColumn("part", F.when(inside, _part("inside", PART)).otherwise(-1 - _part("outside", PART)))
         .withColumn("other", F.explode(others))
         .join(points, "doc_id")
         .join(keys, "doc_id")
