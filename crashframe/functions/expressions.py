@@ -159,5 +159,11 @@ def clock_hour(c: ColumnLike) -> Column:
     return F.coalesce(from_24, from_12)
 
 
+def clock_minute(c: ColumnLike) -> Column:
+    """Minutes since midnight of a clock text that :func:`clock_hour` reads."""
+    hour = clock_hour(c)
+    return F.when(hour.isNotNull(), hour * 60 + F.regexp_extract(_col(c), ":([0-9]{2})", 1).cast("int"))
+
+
 def null_as_zero(c: ColumnLike) -> Column:
     return F.coalesce(_col(c), F.lit(0))

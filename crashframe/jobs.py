@@ -15,6 +15,7 @@ from crashframe.plans import (
     approximate,
     insights,
     linkage,
+    occurrence,
     profiling,
     risk,
     summary,
@@ -145,6 +146,31 @@ def charge_repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.charge_repeat_rows(_t(spark, tables_dir, "charges"))
 
 
+def charges_filed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of charges filed against one person, with their lift over chance."""
+    return insights.charges_filed_together(_t(spark, tables_dir, "charges"))
+
+
+def crash_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes, fatal and alcohol-related ones, per weekday and hour."""
+    return occurrence.crash_week_profile(_t(spark, tables_dir, "crashes"), _t(spark, tables_dir, "units"))
+
+
+def crash_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells with their crashes and hot-spot score."""
+    return occurrence.crash_hotspots(_t(spark, tables_dir, "crashes"))
+
+
+def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes soon after and close to an earlier one."""
+    return occurrence.secondary_crashes(_t(spark, tables_dir, "crashes"))
+
+
+def responder_delay_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths and mean hours to death by crash hour and presence of responders."""
+    return occurrence.responder_delay_hours(_t(spark, tables_dir, "crashes"), _t(spark, tables_dir, "persons"), _t(spark, tables_dir, "units"))
+
+
 def charge_fanout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All charges rows of crashes that name more than two charged units or person numbers."""
     return profiling.charge_fanout_rows(_t(spark, tables_dir, "charges"))

@@ -664,3 +664,35 @@ def restraint_use_by_age_band(persons: DataFrame) -> DataFrame:
         (F.col("killed") / F.col("persons")).alias("killed_share"),
         (F.col("persons") / F.col("_band_persons")).alias("band_share"),
     )
+
+
+def charges_filed_together(charges: DataFrame) -> DataFrame:
+    """Pairs of charges filed against one person, and how much more often than chance they meet.
+
+    Persons with the same set of charges are counted together before pairs are
+    made, so the work follows the number of different sets.
+    """
+    sets = (
+        charges.select(*PERSON, normalize_text("charge").alias("charge"))
+        .where("charge <> ''")
+        .groupBy(*PERSON)
+        .agg(F.array_sort(F.collect_set("charge")).alias("charges"))
+        .groupBy("charges")
+        .agg(_count("persons"))
+    )
+    # Each charge is also paired with itself, which counts the persons who have it.
+    pairs = (
+        sets.select("charges", "persons", F.posexplode("charges").alias("place", "charge_a"))
+        .select("persons", "charge_a", F.explode(F.slice("charges", F.col("place") + 1, F.size("charges"))).alias("charge_b"))
+        .groupBy("charge_a", "charge_b")
+        .agg(F.sum("persons").alias("persons"))
+    )
+    single = pairs.where("charge_a = charge_b")
+    with_a = single.select("charge_a", F.col("persons").cast("double").alias("with_a"))
+    with_b = single.select("charge_b", F.col("persons").cast("double").alias("with_b"))
+    everyone = sets.agg(F.sum("persons")).scalar()
+    lift = F.col("persons").cast("double") * everyone / (F.col("with_a") * F.col("with_b"))
+    return (
+        pairs.where("charge_a < charge_b").join(with_a, "charge_a").join(with_b, "charge_b")
+        .select("charge_a", "charge_b", "persons", lift.alias("lift"))
+    )

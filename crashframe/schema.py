@@ -1,6 +1,6 @@
-"""Declared schemas, grains and table names of the six crash tables.
+"""Declared schemas, grains and table names of the six crash tables, and of crash times and places.
 
-A crash has no table of its own; it is identified by ``crash_id``.  Units
+A crash is identified by ``crash_id``; ``crashes`` adds only its time and place.  Units
 (vehicles and other road users) are keyed by ``(crash_id, unit_nbr)``,
 persons by ``(crash_id, unit_nbr, prsn_nbr)``.  Nothing in the delivered
 files enforces these keys, so every analysis states the exact projection it
@@ -11,17 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 _TYPES: dict[str, DataType] = {
     "bigint": LongType(),
     "int": IntegerType(),
     "string": StringType(),
+    "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(),
 }
 
 
@@ -70,6 +74,10 @@ ENDORSEMENTS = _struct("crash_id bigint, unit_nbr int, drvr_lic_endors_id string
 
 RESTRICTIONS = _struct("crash_id bigint, unit_nbr int, drvr_lic_restric_id string")
 
+CRASHES = _struct(
+    "crash_id bigint, crash_time timestamp_ntz, cnty_id string, latitude double, longitude double"
+)
+
 #: The six tables, in the order reports list them.
 SCHEMAS: dict[str, StructType] = {
     "units": UNITS,
@@ -82,6 +90,9 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+#: The six tables and the times and places of crashes, which deliveries may lack.
+STORED_SCHEMAS: dict[str, StructType] = {**SCHEMAS, "crashes": CRASHES}
+
 UNIT_KEY = ("crash_id", "unit_nbr")
 PERSON_KEY = ("crash_id", "unit_nbr", "prsn_nbr")
 

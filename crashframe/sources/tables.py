@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.schema import SCHEMAS, TABLE_NAMES
+from crashframe.schema import STORED_SCHEMAS, TABLE_NAMES
 from crashframe.sources.config import is_directory
 
 
@@ -20,9 +20,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One crash table from ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    if name not in SCHEMAS:
-        raise ValueError(f"unknown crash table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name not in STORED_SCHEMAS:
+        raise ValueError(f"unknown crash table {name!r}; expected one of {', '.join(STORED_SCHEMAS)}")
+    return spark.read.schema(STORED_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_tables(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashframe.schema import SCHEMAS
+from crashframe.schema import STORED_SCHEMAS
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    schema = SCHEMAS[name]
+    schema = STORED_SCHEMAS[name]
     unknown = {k for r in rows for k in r} - set(schema.fieldNames())
     assert not unknown, unknown
     data = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows]

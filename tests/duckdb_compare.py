@@ -7,14 +7,14 @@ import math
 import duckdb
 import pandas as pd
 
-from crashframe.schema import TABLE_NAMES
+from crashframe.schema import STORED_SCHEMAS
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
-    """Runs ``sql`` in DuckDB with the six crash tables registered as views."""
+    """Runs ``sql`` in DuckDB with the crash tables registered as views."""
     con = duckdb.connect()
     try:
-        for name in TABLE_NAMES:
+        for name in STORED_SCHEMAS:
             con.execute(
                 f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')"
             )
