@@ -34,7 +34,7 @@ UNITS = 32
 DEPTH = 4
 BLOCK_TOKENS = 4 << 20
 #: Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: Punctuation between a letter and white space.  It is encoded apart from the word before it anyway.
 #: Apostrophes begin endings like 's, and <|> enclose special tokens; those stay with their word.
 CLOSING = re.compile(r"([!-&(-/:;=?@\[-`{}~](?<=[^\W\d_].)[!-&(-/:;=?@\[-`{}~]*)(?=[ \n])")

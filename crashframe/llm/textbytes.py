@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 #: A random 64-bit value for every byte, so that hashes don't follow byte order.
 BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -23,7 +24,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(rows, bytes, offsets) of consecutive rows holding about ``limit`` bytes; NULL is empty."""
+    """(rows, bytes, offsets) of up to SLICE_ROWS consecutive rows of about ``limit`` bytes; NULL is empty."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -34,7 +35,7 @@ def text_slices(
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-            last = min(last, len(texts))
+            last = min(last, first + SLICE_ROWS, len(texts))
             yield (
                 batch.slice(first, last - first),
                 data[offsets[first] : offsets[last]],
