@@ -114,7 +114,8 @@ def language_of(model: LanguageModel | None, text: str | Column = "text") -> Col
             scores[known] = np.concatenate([f[1] for f in found])
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return predict(text)
+    # A deterministic function would run once per use of its result, each time in workers of its own.
+    return predict.asNondeterministic()(text)
 
 
 def _sample_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
