@@ -244,20 +244,19 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _point(shingles: np.ndarray) -> bytes:
-    """Counts per group, as four byte planes: the high ones are nearly always zero and compress away."""
+    """Counts per group.  There are more groups than shingles in large sets, so a count fits a byte."""
     groups = max(GROUPS, 1 << (len(shingles) // GROUP_SHINGLES).bit_length())
     counts = np.bincount((mixed(shingles) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
-    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return counts.astype(np.uint8).tobytes()
 
 
 def _counts(point: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(point.as_buffer(), np.uint8).reshape(4, -1)
-    return planes[0].astype(np.int32) if not planes[1:].any() else planes.T.copy().view("<i4")[:, 0]
+    return np.frombuffer(point.as_buffer(), np.uint8)
 
 
 def _folded(counts: np.ndarray, groups: int) -> np.ndarray:
-    """The same counts over fewer groups."""
-    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(0, dtype=np.int32)
+    """The same counts over at most as many groups."""
+    return counts.reshape(-1, groups).sum(0, dtype=np.int32)
 
 
 def _most_shared(left: np.ndarray, right: np.ndarray) -> int:
