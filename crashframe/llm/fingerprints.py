@@ -80,8 +80,8 @@ def edit_report(versions: DataFrame) -> DataFrame:
 
     ``versions`` holds doc_id, next_id (the document to compare with), text and
     edited_text.  Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next.  A next_id that is missing
-    gives a NULL near_next.
+    edited_fingerprint, near_edited and near_next.  NULL is an id like any other;
+    a next_id that no document has gives a NULL near_next.
     """
     both = versions.select(
         "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
@@ -90,11 +90,11 @@ def edit_report(versions: DataFrame) -> DataFrame:
     )
     found = fingerprints(both, ["doc_id", "next_id", "n_chars", "edited_sha", "edited"])
     original = found.where("edited = 0")
-    edited = found.where("edited = 1").select("doc_id", F.col("fingerprint").alias("edited_print"))
-    following = original.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_print"))
+    edited = found.where("edited = 1").select(F.col("doc_id").alias("edited_id"), F.col("fingerprint").alias("edited_print"))
+    following = original.select(F.col("doc_id").alias("following_id"), F.col("fingerprint").alias("next_print"))
     return (
-        original.join(edited, "doc_id")
-        .join(following, "next_id", "left")
+        original.join(edited, F.col("doc_id").eqNullSafe(F.col("edited_id")))
+        .join(following, F.col("next_id").eqNullSafe(F.col("following_id")), "left")
         .select(
             "doc_id", "n_chars", F.lower(F.hex("edited_sha")).alias("edited_sha256"),
             F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
