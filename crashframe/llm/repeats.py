@@ -15,6 +15,11 @@ a large corpus, so equal strings are first brought together:
    and the common prefixes of neighbours.  Only the order, the prefixes and the
    current column are in use at a time.  A prefix of ``LENGTH`` bytes shared
    with a neighbour marks a repeated string.
+4. An anchor with more contexts than fit a collection, such as one at the edge
+   of a passage that many texts quote, has its strings counted by hash instead,
+   spread over all tasks.  What isn't the only one of its kind is repeated.
+   Neighbouring strings have a core in common; where that occurs once, they do
+   too, and aren't listed.
 
 All steps are exact but for collisions of 64-bit hashes in pairs.
 """
@@ -37,13 +42,17 @@ GRAM = 32
 #: Grams in a string of LENGTH bytes, and where the anchor stands in a full context.
 REACH = LENGTH - GRAM + 1
 WIDTH = 2 * LENGTH - GRAM
-#: Contexts sorted at once; a group with more stays together.
+#: Contexts sorted at once; the strings of an anchor with more are counted.
 COLLECTION = 8192
+#: Contexts whose strings are listed at once, and neighbouring strings with a common core.
+SPREAD = 256
+BLOCK = 16
 END = 256
 
 PLACE = "doc_id long, text_key long, begin long, before int, size int"
 ANCHORS = f"anchor long, context long, {PLACE}"
 CONTEXTS = f"anchor long, {PLACE}, bytes binary"
+STRINGS = "string long, context long, number int"
 SPANS = "doc_id long, text_key long, begin long, end long"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -68,27 +77,65 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     twice = contexts.where("times > 1").select("anchor", "context")
     whole = anchors.where(F.col("size") >= LENGTH).join(twice, ["anchor", "context"], "left_semi")
 
-    varied = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
-    wanted = contexts.join(varied, "anchor", "left_semi").select("anchor", "place.*")
-    spots = wanted.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("anchor", "begin", "before", "size")).alias("spots")
-    )
+    variants = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
+    few = variants.where(F.col("variants").between(2, COLLECTION))
+    wanted = contexts.join(few, "anchor", "left_semi").select("anchor", "place.*")
     partly = (
-        _of_same_text(texts, spots, "inner")
+        _of_same_text(texts, _spots(wanted, "anchor"), "inner")
         .mapInArrow(_contexts, CONTEXTS)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeated, SPANS)
     )
+    many = variants.where(F.col("variants") > COLLECTION)
+    crowded = contexts.join(F.broadcast(many), "anchor", "left_semi").select("context", "place.*").where(F.col("size") >= LENGTH)
     spans = (
         whole.select("doc_id", "text_key", "begin", (F.col("begin") + F.col("size")).alias("end"))
         .union(partly)
+        .union(_counted(texts, crowded))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
     return _of_same_text(texts, spans, "left").mapInArrow(_cut, RESULT)
 
 
+def _spots(places: DataFrame, *notes: str) -> DataFrame:
+    """The places in each text, with the columns ``notes``."""
+    spot = F.struct(*notes, "begin", "before", "size")
+    return places.groupBy("doc_id", "text_key").agg(F.collect_list(spot).alias("spots"))
+
+
+def _counted(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Spans of strings that occur in several of the ``crowded`` contexts, at the same distance from the anchor.
+
+    Only strings that occur once are followed back to their context, so no task
+    gathers the copies of a frequent one.
+    """
+    lone = _single(_of_same_text(texts, _spots(crowded, "context"), "inner").mapInArrow(_cores, STRINGS))
+    lone = lone.groupBy("context").agg(F.expr("bit_or(shiftleft(1, number))").alias("lone"))
+    crowded = crowded.join(lone, "context", "left").withColumn("lone", F.coalesce("lone", F.lit(0)))
+    single = _single(_of_same_text(texts, _spots(crowded, "context", "lone"), "inner").mapInArrow(_strings, STRINGS))
+    single = single.groupBy("context").agg(F.collect_list("number").alias("single"))
+    listed = f"filter(sequence(0, size - {LENGTH}), n -> getbit(lone, int((before - n) div {BLOCK})) = 0)"
+    return (
+        crowded.join(single, "context", "left")
+        .select("doc_id", "text_key", "begin", F.expr(f"array_except({listed}, coalesce(single, array()))").alias("repeated"))
+        .where(F.size("repeated") > 0)
+        .select(
+            "doc_id", "text_key", (F.col("begin") + F.array_min("repeated")).alias("begin"),
+            (F.col("begin") + F.array_max("repeated") + LENGTH).alias("end"),
+        )
+    )
+
+
+def _single(strings: DataFrame) -> DataFrame:
+    """context and number of the strings that occur once."""
+    found = strings.groupBy("string").agg(
+        F.count(F.lit(1)).alias("times"), F.min("context").alias("context"), F.min("number").alias("number")
+    )
+    return found.where("times = 1").select("context", "number")
+
+
 def _of_same_text(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     """Notes on a text joined to it; ids may be NULL or repeat with other texts."""
     notes = notes.withColumnsRenamed({"doc_id": "of_id", "text_key": "of_key"})
@@ -117,7 +164,8 @@ def _anchor_places(grams: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate([padding, lowest, padding]), REACH, np.maximum) == short)
 
 
-def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, offsets, sums, down) of text slices; bytes a to b have the hash (sums[b] - sums[a]) * down[a]."""
     inverse = np.uint64(pow(int(BASE), -1, 2**64))
     up = down = np.zeros(0, np.uint64)
     for rows, data, offsets in text_slices(batches):
@@ -126,6 +174,12 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(data) + 1, np.uint64)
         with np.errstate(over="ignore"):
             np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+        yield rows, offsets, sums, down
+
+
+def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, offsets, sums, down in _summed(batches):
+        with np.errstate(over="ignore"):
             grams = mixed((sums[GRAM:] - sums[:-GRAM]) * down[: len(sums) - GRAM])
         found, owner = [], []
         for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
@@ -167,6 +221,57 @@ def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _cores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What all strings of a block have in common, for every block of the contexts.
+
+    Blocks are numbered by the distance of their strings' starts from the anchor.
+    """
+    for context, at, before, size, sums, down in _placed(batches):
+        first = (before - size + LENGTH) // BLOCK
+        of, block = _counting(before // BLOCK - first + 1)
+        block += first[of]
+        yield _hashed(sums, down, at[of] - block * BLOCK, LENGTH - BLOCK + 1, block, context[of], block)
+
+
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of LENGTH bytes in the contexts, but for blocks whose core is the only one of its kind."""
+    for context, at, before, size, sums, down, lone in _placed(batches):
+        of, nth = _counting(size - LENGTH + 1)
+        listed = lone[of] >> ((before[of] - nth) // BLOCK) & 1 == 0
+        of, nth = of[listed], nth[listed]
+        distance = before[of] - nth
+        yield _hashed(sums, down, at[of] - distance, LENGTH, distance, context[of], nth)
+
+
+def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """context, place of the anchor, before, size, sums, down and any notes, for up to SPREAD contexts."""
+    for rows, offsets, sums, down in _summed(batches):
+        spots = rows.column("spots")
+        owner = np.repeat(np.arange(len(spots)), spots.value_lengths().to_numpy())
+        context, *notes, begin, before, size = (c.to_numpy().astype(np.int64) for c in spots.flatten().flatten())
+        at = begin + before + offsets[owner]
+        for low in range(0, len(at), SPREAD):
+            part = slice(low, low + SPREAD)
+            yield context[part], at[part], before[part], size[part], sums, down, *(n[part] for n in notes)
+
+
+def _counting(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """0 to count - 1 for every count, and before it which count that is."""
+    of = np.repeat(np.arange(len(counts)), counts)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _hashed(
+    sums: np.ndarray, down: np.ndarray, start: np.ndarray, length: int, distance: np.ndarray, context: np.ndarray, number: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of STRINGS.  An anchor may stand twice in a string; by its distance, each string counts once per anchor."""
+    with np.errstate(over="ignore"):
+        string = mixed((sums[start + length] - sums[start]) * down[start] + mixed(distance.astype(np.uint64)))
+    return pa.record_batch(
+        [pa.array(string.view(np.int64)), pa.array(context), pa.array(number.astype(np.int32))], ["string", "context", "number"]
+    )
+
+
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of strings that different contexts of one anchor share."""
     for block in _whole_groups(batches, "anchor", COLLECTION):
