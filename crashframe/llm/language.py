@@ -25,6 +25,8 @@ FEATURES = 4096
 #: Texts per language, on average, that the machines learn from.
 SAMPLE = 500
 UNDETERMINED = "und"
+#: How much less likely than in the language's usual texts the grams of a text may be, as a mean logarithm.
+UNUSUAL = 2.5
 
 #: Families of widespread languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -45,6 +47,14 @@ class LanguageModel:
     family_weights: np.ndarray
     pairs: np.ndarray
     pair_weights: np.ndarray
+    #: Logarithms of gram shares, one column per language, and their mean in the median text of that language.
+    gram_logs: np.ndarray
+    usual: np.ndarray
+
+    def fits(self, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Whether texts look like the chosen language at all; garbled text and unknown languages don't."""
+        found = (vectors**2 @ self.gram_logs)[np.arange(len(vectors)), chosen]
+        return found >= self.usual[chosen] - UNUSUAL
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the language, and how sure the closest decision on the way was, from 0 to 1."""
@@ -89,30 +99,41 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE, text: str = "text
     of_row = family_of[label]
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
     within = [_separate(vectors[chosen], label[chosen] == a) for a, b in pairs if len(chosen := np.flatnonzero((label == a) | (label == b)))]
+    shares = np.array([(vectors[label == k] ** 2).mean(0) for k in range(len(languages))])
+    gram_logs = np.log(0.9 * shares + 0.1 / FEATURES).astype(np.float32).T
+    usual = np.array([np.median(vectors[label == k] ** 2 @ gram_logs[:, k]) for k in range(len(languages))])
     return LanguageModel(
         languages, family_of,
         np.array([_separate(vectors, of_row == f) for f in range(len(distinct))], np.float32).T,
         np.array(pairs, int).reshape(-1, 2),
         np.array(within, np.float32).reshape(-1, FEATURES).T,
+        gram_logs, usual,
     )
 
 
 def language_of(model: LanguageModel | None, text: str | Column = "text") -> Column:
-    """Struct of lang_pred and score for a text column.
+    """Struct of lang_pred, score and fits for a text column.
 
     ``und`` with score 0 if the text is NULL or has no letter, or if there is no model.
+    The score only compares the languages known; ``fits`` is false for texts unlike all of them.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, fits boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        fits = np.zeros(len(texts), bool)
         known = np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
         if model is not None and known.any():
             batch = pa.record_batch([pa.array(texts[known], pa.large_string())], ["text"])
-            found = [model.predict(_vectors(data, offsets)) for _, data, offsets in text_slices([batch])]
+            found = []
+            for _, data, offsets in text_slices([batch]):
+                vectors = _vectors(data, offsets)
+                chosen, sure = model.predict(vectors)
+                found.append((chosen, sure, model.fits(vectors, chosen)))
             names[known] = np.array(model.languages, object)[np.concatenate([f[0] for f in found])]
             scores[known] = np.concatenate([f[1] for f in found])
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+            fits[known] = np.concatenate([f[2] for f in found])
+        return pd.DataFrame({"lang_pred": names, "score": scores, "fits": fits})
 
     # A deterministic function would run once per use of its result, each time in workers of its own.
     return predict.asNondeterministic()(text)
