@@ -38,7 +38,19 @@ FOUND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 #: All that FOUND can match holds one of these.
-HINT = re.compile(r"[0-9@]|(?i:passw|secret|token|api_?key)")
+HINT = re.compile(r"[0-9@]|AKIA|(?i:passw|secret|token|api_?key)")
+
+#: Length of account numbers by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 class Permutation:
@@ -75,16 +87,22 @@ class Permutation:
 
 def replaced(text: str, permute: Permutation) -> tuple[str, int]:
     """The text with every validated value permuted, and the number of such values."""
-    count = 0
-
-    def swap(found: re.Match) -> str:
-        nonlocal count
+    if not HINT.search(text):
+        return text, 0
+    parts, end, count = [], 0, 0
+    while found := FOUND.search(text, end):
         kind = found.lastgroup if found.lastgroup != "mark" else "date"
-        new = KINDS[kind](found.group(), permute)
-        count += new is not None
-        return found.group() if new is None else new
-
-    return (FOUND.sub(swap, text), count) if HINT.search(text) else (text, 0)
+        parts.append(text[end : found.start()])
+        # What follows a number may look like a part of it.
+        for value in SHORTER[kind](found.group()) if kind in SHORTER else [found.group()]:
+            if (new := KINDS[kind](value, permute)) is not None:
+                count += 1
+                break
+        else:
+            new = value
+        parts.append(new)
+        end = found.start() + len(value)
+    return "".join(parts) + text[end:], count
 
 
 def pseudonymized(text: str | Column, key: str | bytes, restore: bool = False) -> Column:
@@ -148,19 +166,39 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _is_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
+def _card_starts(value: str) -> list[str]:
+    """``value`` up to each end of a group of digits that may end a card number, the shortest first."""
+    starts = [value[: group.end()] for group in re.finditer(r"[0-9]+", value)]
+    return [start for start in starts if len(_bare(start)) >= 13]
+
+
 def _card(value: str, permute: Permutation) -> str | None:
     digits = _bare(value)
-    if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    if not _is_card(digits):
         return None
     inner = len(digits) - 2
+    shorter = [len(_bare(start)) for start in _card_starts(value)[:-1]]
 
-    def several(number: int) -> bool:
-        return len(set(f"{digits[0]}{number:0{inner}}")) > 1
+    def allowed(number: int) -> bool:
+        # No start of the pseudonym may pass for a card number, or it couldn't be restored.
+        body = f"{digits[0]}{number:0{inner}}"
+        return len(set(body)) > 1 and not any(_is_card(body[:n]) for n in shorter)
 
-    body = digits[0] + f"{permute(int(digits[1:-1]), 10**inner, f'card{inner}', several):0{inner}}"
+    body = digits[0] + f"{permute(int(digits[1:-1]), 10**inner, f'card{inner}', allowed):0{inner}}"
     return _refill(value, body + luhn_digit(body))
 
 
+def _iban_starts(value: str) -> list[str]:
+    """``value`` up to the length of its country's account numbers, if it ends a group there; else all of it."""
+    length = IBAN_LENGTHS.get(value[:2])
+    ends = [group.end() for group in re.finditer(r"[0-9A-Z]+", value)]
+    return [value[:end] for end in ends if len(_bare(value[:end])) == length] or [value]
+
+
 def _iban(value: str, permute: Permutation) -> str | None:
     bare = _bare(value)
 
@@ -231,3 +269,5 @@ KINDS = {
     "email": _email, "secret": _secret, "iban": _iban, "iso_date": _iso_date, "date": _date,
     "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _card,
 }
+#: What of a match to try, in this order, where it may hold more than the value.
+SHORTER = {"card": _card_starts, "iban": _iban_starts}
