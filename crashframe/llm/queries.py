@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashframe.llm import chat, language, mixing, nearest, packing, pseudonyms, repeats, similarity, urls
+from crashframe.llm import (
+    chat, collocations, language, lexical, mixing, nearest, packing, pseudonyms, repeats, similarity, token_counts, urls,
+)
 
 #: Spark setting with the secret key for pseudonyms.
 KEY_SETTING = "spark.crashframe.pseudonymKey"
@@ -86,3 +88,18 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by their URL."""
     rules = [urls.site_rule(*rule) for rule in SITE_RULES]
     return urls.judged_urls(_table(spark, tables_dir, "pages"), rules + urls.page_rules())
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return lexical.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of each document, and whether it passes a context of 2,048."""
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

@@ -60,13 +60,26 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
         return np.cumprod(out, dtype=np.uint64)
 
 
+#: Bytes between words, for each byte value: space and 0x09-0x0D.
+WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of the first word of each text.
 
     Words are runs of bytes other than space and 0x09-0x0D; A-Z count as a-z.
     The second array has one entry more than there are texts.
     """
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    hashes, starts, _ = found_words(data, offsets, WHITE_SPACE)
+    return hashes, np.searchsorted(starts, offsets) if len(starts) else np.zeros(len(offsets), np.int64)
+
+
+def found_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word: a longest run within one text of bytes not marked in ``between``.
+
+    A-Z count as a-z.
+    """
+    blank = between[data]
     starting = ~blank
     starting[1:] &= blank[:-1]
     inner = offsets[1:-1]
@@ -74,7 +87,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starting[inner] |= ~blank[inner]
     starts = np.flatnonzero(starting)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), starts, starts
     values = np.where((data >= 65) & (data <= 90), data + 32, data)
     values = BYTE_VALUES[values]
     values[blank] = 0
@@ -83,4 +96,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     with np.errstate(over="ignore"):
         values[starts[0] :] *= powers(BASE, int(widths.max()))[place]
         hashes = mixed(np.add.reduceat(values, starts))
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, starts, starts + widths - np.add.reduceat(blank, starts, dtype=np.int64)
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... below end for each pair, one after another."""
+    widths = ends - starts
+    before = np.cumsum(widths) - widths
+    return np.repeat(starts - before, widths) + np.arange(int(widths.sum()))
