@@ -256,7 +256,8 @@ def equal_beginnings(
             yield _sorted_at_once(suffixes, times, pointers, depth, least)
             continue
         column = suffixes[pointers, depth]
-        pivot = np.partition(column[:: len(column) // 64], 32)[32]
+        sample = np.sort(column[:: 1 + len(column) // 64])
+        pivot = sample[len(sample) // 2]
         parts += [(pointers[column < pivot], depth), (pointers[column > pivot], depth)]
         equal = pointers[column == pivot]
         count = times[equal].sum()
