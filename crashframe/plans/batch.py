@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from crashframe.plans import analyses
 from crashframe.sources.config import ANALYSIS_NAMES, environment
-from crashframe.session import new_work_dir
-from crashframe.sources.loader import load_environment_tables, stage_tables
+from crashframe.sources.loader import load_environment_tables
 from crashframe.sources.sinks import read_result, write_result
 
 Tables = Mapping[str, DataFrame]
@@ -70,10 +69,9 @@ def run_analyses(
 def run_all(spark: SparkSession, config: Mapping | str, env: str) -> DataFrame:
     """Validates the configuration, loads the six tables and stores all ten results.
 
-    The loaded tables are kept for the ten analyses as Parquet in a fresh
-    folder below the checkpoint folder, so the CSV files are parsed once.
+    The loaded tables are stored, so the CSV files are parsed once for the ten
+    analyses and for later runs of the same application over unchanged files.
     """
     settings = environment(spark, config, env, need_outputs=True)
-    loaded = load_environment_tables(spark, settings)
-    tables = stage_tables(spark, loaded, new_work_dir(spark, "batch-tables"))
+    tables = load_environment_tables(spark, settings)
     return run_analyses(spark, tables, settings.outputs, settings.file_format)

@@ -2,15 +2,16 @@
 
 Values are kept exactly: no white space is trimmed on either side, a field
 holding the delimiter, a quote or a line break is enclosed in double quotes
-with inner quotes doubled, and NULL is an empty unquoted field.  Fields may
-span lines, so files are read with ``multiLine``; a large delivery should
-come as many files, since Spark cannot split one multi-line CSV file
-between tasks.
+with inner quotes doubled, and NULL is an empty unquoted field.
+
+Spark can split a CSV file between tasks only if no field spans lines.  So the
+reader first looks for fields that do, which takes one parallel scan of the
+lines, and reads files whole only where it finds one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,12 +28,27 @@ CSV_OPTIONS: dict[str, str] = {
     "encoding": "UTF-8",
 }
 
+
+def fields_span_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether any field of the CSV files at ``path`` holds a line break.
+
+    The line on which such a field begins has an opening quote without its end,
+    and so an odd number of quotes; every other row has an even number.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 #: Reading: an unquoted empty field is NULL while a quoted empty field
 #: ("") stays an empty string.  The parser reports unquoted empty fields as
 #: ``nullValue``, so it is set to a character that never occurs in a text.
 READ_OPTIONS: dict[str, str] = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+def _reader(spark: SparkSession, path: str | list[str]) -> DataFrameReader:
+    return spark.read.options(**READ_OPTIONS).option("multiLine", fields_span_lines(spark, path))
+
+
 def _strip_bom(df: DataFrame) -> DataFrame:
     first = df.columns[0] if df.columns else None
     if first and first.startswith(BYTE_ORDER_MARK):
@@ -47,8 +63,7 @@ def read_csv(spark: SparkSession, path: str | list[str], infer_types: bool = Tru
     with any non-numeric value stays text.  A byte-order mark at the start
     of the file is not part of the first column name.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("inferSchema", str(infer_types).lower())
-    return _strip_bom(reader.csv(path))
+    return _strip_bom(_reader(spark, path).option("inferSchema", infer_types).csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
@@ -60,7 +75,7 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
     so are files of one folder whose columns come in different orders.
     """
     raw = _strip_bom(
-        spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").csv(path)
+        _reader(spark, path).option("inferSchema", False).option("enforceSchema", False).csv(path)
     )
     by_lower = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]

@@ -1,7 +1,13 @@
-"""Loading the six crash tables from the CSV files an environment names."""
+"""Loading the six crash tables from the CSV files an environment names.
+
+CSV is parsed once: a loaded table is stored as Parquet, and every caller of the
+same application that names the same unchanged files gets the stored table,
+with column pruning and filter push-down.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,13 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashframe.schema import SCHEMAS, TABLE_NAMES
+from crashframe.session import checkpoint_root, file_system, new_work_dir
 from crashframe.sources.config import Environment, environment
 from crashframe.sources.csv import read_csv_typed
 
 
 def load_environment_tables(spark: SparkSession, env: Environment) -> dict[str, DataFrame]:
-    """The six tables of a validated environment, with their declared types."""
-    return {name: read_csv_typed(spark, env.inputs[name], SCHEMAS[name]) for name in TABLE_NAMES}
+    """The six tables of a validated environment, stored with their declared types.
+
+    The stored copies lie below the shared checkpoint folder and are removed when the
+    application ends.
+    """
+    # The tables are independent jobs; submitted from threads they run side by side.
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        tables = pool.map(lambda name: _kept_table(spark, env.inputs[name], name), TABLE_NAMES)
+        return dict(zip(TABLE_NAMES, tables, strict=True))
 
 
 def load_crash_tables(
@@ -28,6 +42,34 @@ def load_crash_tables(
     return load_environment_tables(spark, environment(spark, config, env))
 
 
+def _kept_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The CSV files at ``path`` as a stored table; parsed only if no caller has stored these files yet."""
+    application = f"{checkpoint_root(spark)}/loaded-{spark.sparkContext.applicationId}"
+    kept = f"{application}/{name}-{_delivery_version(spark, path)}"
+    files, to_path = file_system(spark, kept)
+    if not files.exists(to_path(kept)):
+        rows = new_work_dir(spark, "loading")
+        read_csv_typed(spark, path, SCHEMAS[name]).write.parquet(rows)
+        files.mkdirs(to_path(application))
+        files.deleteOnExit(to_path(application))
+        # A complete table appears under its name at once.  If another caller was faster, its copy serves as well.
+        if files.exists(to_path(kept)) or not files.rename(to_path(rows), to_path(kept)):
+            files.delete(to_path(rows), True)
+    return spark.read.schema(SCHEMAS[name]).parquet(kept)
+
+
+def _delivery_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, lengths and modification times of all files at ``path``."""
+    files, to_path = file_system(spark, path)
+    found = []
+    for root in files.globStatus(to_path(path)) or []:
+        inner = files.listFiles(root.getPath(), True)
+        while inner.hasNext():
+            file = inner.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
 def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """table_name, row_count, column_count of loaded tables."""
     parts = [
@@ -40,26 +82,3 @@ def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
-
-
-def stage_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    """Writes loaded tables once as Parquet below ``folder`` and reads them back.
-
-    CSV is parsed a single time; every later query then reads columnar files
-    with column pruning and filter push-down, and the written copy survives
-    the loss of executors.  ``folder`` should be below the shared checkpoint
-    folder (see :func:`crashframe.session.new_work_dir`).
-    """
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
-
-    def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(paths[name])
-
-    # The writes are independent jobs; submitted from threads they run side by
-    # side, which matters when a single multi-line CSV file is read by one task.
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        for future in [pool.submit(write, name) for name in tables]:
-            future.result()
-    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}

@@ -159,3 +159,57 @@ def test_columns_in_different_orders_are_an_error(spark, scratch):
     schema = StructType.fromDDL("crash_id int, unit_nbr int")
     with pytest.raises(Exception, match="(?i)header"):
         csv_io.read_csv_typed(spark, f"{scratch}/mixed", schema).collect()
+
+
+def test_files_are_split_unless_a_field_spans_lines(spark, scratch):
+    # Made-up charges; the second set has a line break within quotes.
+    header = "﻿crash_id,charge\n"
+    plain = "".join(f'{n},"SPEEDING, ""{n}"" OVER"\n' for n in range(2000))
+    for name, text in (("plain", plain), ("spanning", plain + '2000,"TWO\nLINES"\n')):
+        os.mkdir(os.path.join(scratch, name))
+        for part in "ab":
+            with open(os.path.join(scratch, name, f"{part}.csv"), "w", encoding="utf-8", newline="") as f:
+                f.write(header + text)
+    parts = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        plain, spanning = (csv_io.read_csv(spark, os.path.join(scratch, name)) for name in ("plain", "spanning"))
+        assert plain.rdd.getNumPartitions() > 4 and spanning.rdd.getNumPartitions() == 2
+        for df, rows in ((plain, 4000), (spanning, 4002)):
+            assert df.columns == ["crash_id", "charge"] and df.count() == rows
+            assert df.where("crash_id = 7").first().charge == 'SPEEDING, "7" OVER'
+        assert {r.charge for r in spanning.where("crash_id = 2000").collect()} == {"TWO\nLINES"}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", parts)
+
+
+def test_loaded_tables_are_stored_once_until_the_files_change(spark, sf0001, scratch, monkeypatch):
+    from crashframe.sources import loader
+
+    parsed = []
+    read = loader.read_csv_typed
+    monkeypatch.setattr(loader, "read_csv_typed", lambda s, path, schema: parsed.append(path) or read(s, path, schema))
+    config = {"dev": {"input": _write_inputs(spark, sf0001, scratch)}}
+    first, second = (load_crash_tables(spark, config, "dev") for _ in range(2))
+    assert len(parsed) == 6
+    assert all(first[n].inputFiles() == second[n].inputFiles() for n in TABLE_NAMES)
+    csv_io.write_csv(read_table(spark, sf0001, "damages").limit(3), config["dev"]["input"]["damages"])
+    assert load_crash_tables(spark, config, "dev")["damages"].count() == 3 and len(parsed) == 7
+    assert first["damages"].count() > 3
+
+
+def test_views_hold_the_tables_and_the_analyses(spark, sf0001):
+    from crashframe.plans.batch import ANALYSES
+    from crashframe.plans.views import VIEW_ROW_COUNTS_SQL, register_views
+
+    tables = {name: read_table(spark, sf0001, name) for name in TABLE_NAMES}
+    names = register_views(spark, tables)
+    assert names == [*TABLE_NAMES, *ANALYSIS_NAMES]
+    for name in names:
+        view, source = spark.sql(f"SELECT * FROM {name}"), tables[name] if name in tables else ANALYSES[name](tables)
+        assert view.schema == source.schema
+        assert view.exceptAll(source).isEmpty() and source.exceptAll(view).isEmpty(), name
+    for name in ANALYSIS_NAMES:
+        assert_same_rows(spark.table(name).toPandas(), duckdb_result(reference_sql(name), sf0001))
+    counts = {r.view_name: r.row_count for r in spark.sql(VIEW_ROW_COUNTS_SQL).collect()}
+    assert counts == {name: spark.table(name).count() for name in names}
