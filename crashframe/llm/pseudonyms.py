@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable
 from datetime import date, timedelta
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,21 +25,23 @@ FIRST_DAY, DAYS = date(1900, 1, 1), 73_049
 FOUND = re.compile(
     r"""
       (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    | (?P<secret>\bAKIA[0-9A-Z]{12,}\b
+    | (?P<secret>\bAKIA[0-9A-Z]{12,}\b|\b(?:gh[opsu]_|github_pat_|sk-)[0-9A-Za-z_-]{16,}
         |(?i:\b(?:password|passwd|secret|token|api_?key))["']?\s*[=:]\s*["']?[0-9A-Za-z+/_-]{12,})
     | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?\b)
     | (?P<iso_date>(?<![\w.-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\w-]))
     | (?P<date>(?<![\w./-])[0-9]{2}(?P<mark>[./])[0-9]{2}(?P=mark)[0-9]{4}(?![\w/-]))
     | (?P<ip>(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9]))
+    | (?P<ipv6>(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:]))
+    | (?P<called>(?i:\b(?:phone|tel|telephone|mobile|cell|fax|call))\b[ .:]{1,3}[2-9][0-9]{2}[2-9][0-9]{6}(?!\w))
     | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
     | (?P<phone>(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9][0-9]{2}\)[ ]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}(?!\w)
         |(?<!\w)\+[1-9][0-9](?:[ ().-]{0,2}[0-9]){7,12}(?!\w))
-    | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
+    | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])|(?<![\w.-])[0-9]{4}(?:\.[0-9]{4}){3}(?![\w-]))
     """,
     re.VERBOSE | re.ASCII,
 )
 #: All that FOUND can match holds one of these.
-HINT = re.compile(r"[0-9@]|AKIA|(?i:passw|secret|token|api_?key)")
+HINT = re.compile(r"[0-9@:]|AKIA|gh[opsu]_|github_pat_|sk-|(?i:passw|secret|token|api_?key)")
 
 #: Length of account numbers by country.
 IBAN_LENGTHS = {
@@ -89,19 +92,23 @@ def replaced(text: str, permute: Permutation) -> tuple[str, int]:
     """The text with every validated value permuted, and the number of such values."""
     if not HINT.search(text):
         return text, 0
-    parts, end, count = [], 0, 0
+    # ``end`` is where the search goes on, ``last`` the end of the last value replaced.
+    parts, end, last, count = [], 0, 0, 0
     while found := FOUND.search(text, end):
         kind = found.lastgroup if found.lastgroup != "mark" else "date"
-        parts.append(text[end : found.start()])
-        # What follows a number may look like a part of it.
-        for value in SHORTER[kind](found.group()) if kind in SHORTER else [found.group()]:
-            if (new := KINDS[kind](value, permute)) is not None:
-                count += 1
-                break
+        start = found.start()
+        if kind == "card":
+            value, new = _card_within(text, last, found, permute)
         else:
-            new = value
-        parts.append(new)
-        end = found.start() + len(value)
+            # What follows an account number may look like a part of it.
+            for value in _iban_starts(found.group()) if kind == "iban" else [found.group()]:
+                if (new := KINDS[kind](value, permute)) is not None:
+                    break
+        if new is not None:
+            count += 1
+            last = start + len(value)
+        parts += [text[end:start], value if new is None else new]
+        end = start + len(value)
     return "".join(parts) + text[end:], count
 
 
@@ -156,7 +163,8 @@ def _email(value: str, permute: Permutation) -> str:
 
 
 def _secret(value: str, permute: Permutation) -> str:
-    start = 4 if value.startswith("AKIA") else re.search(r"[0-9A-Za-z+/_-]+$", value).start()
+    prefix = re.match(r"AKIA|gh[opsu]_|github_pat_|sk-", value)
+    start = prefix.end() if prefix else re.search(r"[0-9A-Za-z+/_-]+$", value).start()
     return value[:start] + _by_class(value[start:], permute, "secret")
 
 
@@ -176,20 +184,43 @@ def _card_starts(value: str) -> list[str]:
     return [start for start in starts if len(_bare(start)) >= 13]
 
 
-def _card(value: str, permute: Permutation) -> str | None:
+def _card_within(text: str, last: int, found: re.Match, permute: Permutation) -> tuple[str, str | None]:
+    """The card number that ``found`` begins with and its pseudonym, or the first group of digits and None.
+
+    Other digits may stand before a number, so the search then goes on at the next group.
+    """
+    tried = []
+    # Groups of digits after the last value from which this number has been reached in vain.
+    for group in re.finditer(r"[0-9]+", text[max(last, found.start() - 36) : found.start()]):
+        before = FOUND.match(text, max(last, found.start() - 36) + group.start())
+        if before and before.lastgroup == "card" and before.end() > found.start():
+            tried += [(before.start(), before.start() + len(start)) for start in _card_starts(before.group())]
+    for value in _card_starts(found.group()):
+        if (new := _card(text, found.start(), value, tried, permute)) is not None:
+            return value, new
+        tried.append((found.start(), found.start() + len(value)))
+    return re.match(r"[0-9]+", found.group()).group(), None
+
+
+def _card(text: str, start: int, value: str, tried: list[tuple[int, int]], permute: Permutation) -> str | None:
     digits = _bare(value)
     if not _is_card(digits):
         return None
     inner = len(digits) - 2
-    shorter = [len(_bare(start)) for start in _card_starts(value)[:-1]]
+    end = start + len(value)
 
-    def allowed(number: int) -> bool:
-        # No start of the pseudonym may pass for a card number, or it couldn't be restored.
+    def filled(number: int) -> str:
         body = f"{digits[0]}{number:0{inner}}"
-        return len(set(body)) > 1 and not any(_is_card(body[:n]) for n in shorter)
+        return _refill(value, body + luhn_digit(body))
 
-    body = digits[0] + f"{permute(int(digits[1:-1]), 10**inner, f'card{inner}', allowed):0{inner}}"
-    return _refill(value, body + luhn_digit(body))
+    def allowed(number: int) -> bool:
+        # Nothing that is tried before the pseudonym may pass for a card number, or it couldn't be restored.
+        new = filled(number)
+        return len(set(_bare(new))) > 1 and not any(
+            _is_card(_bare(text[a:start] + new[max(0, a - start) : b - start] + text[end : max(end, b)])) for a, b in tried if b > start
+        )
+
+    return filled(permute(int(digits[1:-1]), 10**inner, f"card{inner}", allowed))
 
 
 def _iban_starts(value: str) -> list[str]:
@@ -238,6 +269,26 @@ def _ip(value: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 2**32, "ip").to_bytes(4, "big")))
 
 
+def _ipv6(value: str, permute: Permutation) -> str | None:
+    """Hexadecimal digits stay such; those in capitals stay so, and a value without letters gets none."""
+    digits, letters = _bare(value), re.sub(r"[^A-Za-z]", "", value)
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    if letters != letters.lower() and letters != letters.upper():
+        return None
+    if not letters:
+        return _refill(value, f"{permute(int(digits), 10 ** len(digits), 'ipv6'):0{len(digits)}}")
+    number = permute(int(digits, 16), 16 ** len(digits), "ipv6", lambda n: not f"{n:x}".isdigit())
+    new = f"{number:0{len(digits)}x}"
+    return _refill(value, new.upper() if letters.isupper() else new)
+
+
+def _called(value: str, permute: Permutation) -> str:
+    return value[:-10] + _phone(value[-10:], permute)
+
+
 def _iso_date(value: str, permute: Permutation) -> str | None:
     day = _day(*map(int, value.split("-")))
     return None if day is None else str(FIRST_DAY + timedelta(permute(day, DAYS, "date")))
@@ -267,7 +318,5 @@ def _day(year: int, month: int, day: int) -> int | None:
 
 KINDS = {
     "email": _email, "secret": _secret, "iban": _iban, "iso_date": _iso_date, "date": _date,
-    "ip": _ip, "ssn": _ssn, "phone": _phone, "card": _card,
+    "ip": _ip, "ipv6": _ipv6, "called": _called, "ssn": _ssn, "phone": _phone,
 }
-#: What of a match to try, in this order, where it may hold more than the value.
-SHORTER = {"card": _card_starts, "iban": _iban_starts}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from KEY_SETTING; without one, pseudonyms are linked but not secret."""
-    return spark.conf.get(KEY_SETTING, "no secret")
+    """The key from KEY_SETTING; without one, a random key that nobody keeps, so nothing can be restored."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -54,8 +55,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without the long strings that occur elsewhere too."""
-    return repeats.without_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+    """What is left of each document without the long strings that occur elsewhere too.
+
+    In ``text``, a character that a cut runs through is U+FFFD.
+    """
+    left = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

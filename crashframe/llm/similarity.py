@@ -19,16 +19,18 @@ every linked pair without comparing all pairs:
    their bound is too low.  A pair is taken up only under the first key that its
    documents share.
 5. Surviving pairs are verified on the whole sets, and links settle into
-   components.  A pair belongs to one cell, a part of a key or two, so a set is
-   sent once per cell instead of once per pair.
+   components.  A pair belongs to one cell of at most ``CELL`` left and right documents
+   under a key, so a set is sent once per cell instead of once per pair.
 
 A key that more than ``PART`` documents share says little, such as a shingle of a
-licence line.  Documents with at least ``RARE`` rarer keys aren't filed under it:
-a linked document would have to lack all of those, with a probability of
-0.25 ** RARE.  Where a frequent key has to stay, as for a text with thousands of
-near copies, its documents are dealt out in parts of ``PART``, so no task holds
-more than two parts.  Parts of the key's largest group meet only the documents
-outside that group.
+licence line.  Documents with at least ``RARE`` rarer keys aren't filed under it.
+Such a document could lose a link only if all its rarer keys were shingles that the
+other one lacks.  For a quarter of shingles of its own, as in a template with a third more
+text, the odds of that are those of drawing at least RARE of its KEYS smallest shingles from
+this quarter: about 1 in 10 ** 11.  Where a frequent key has to stay, as for a text with
+thousands of near copies, its documents are dealt out in parts of ``PART``, so no
+task holds more than two parts.  Parts of the key's largest group meet only the
+documents outside that group.
 """
 
 from __future__ import annotations
@@ -50,9 +52,9 @@ KEYS = 24
 GROUPS = 64
 GROUP_SHINGLES = 1
 PART = 2048
-#: Documents verified against a drawn one in one cell.
+#: Documents on either side of the pairs that are verified in one cell.
 CELL = 128
-RARE = 16
+RARE = 22
 PAGE = 32
 DRAWS = 2
 
@@ -346,7 +348,7 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             earlier = earlier[earlier < key]
             before[i, : len(earlier)] = earlier
         tree = CountTree(np.array([_folded(f, GROUPS) for f in fine]), sizes)
-        left, right = [], []
+        left, right, cells = [], [], []
         for i, near in enumerate(tree.join()):
             near = near[(ids[near] > ids[i]) & (group[near] != group[i])]
             if low != high:
@@ -357,10 +359,11 @@ def _tree_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if _enough(_most_shared(fine[i], fine[j]), sizes[i] + sizes[j]):
                     left.append(ids[i])
                     right.append(ids[j])
+                    cells.append(i // CELL << 32 | j // CELL)
         if left:
-            cell = mixed(np.array([key], np.int64).view(np.uint64) + np.uint64((low << 32 ^ high) & (1 << 64) - 1)).view(np.int64)
+            under = mixed(np.array([key], np.int64).view(np.uint64) + np.uint64((low << 32 ^ high) & (1 << 64) - 1))
             yield pa.record_batch(
-                [pa.array(np.repeat(cell, len(left))), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
+                [pa.array(mixed(np.array(cells, np.uint64) ^ under).view(np.int64)), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
                 ["cell", "left_id", "right_id"],
             )
 
