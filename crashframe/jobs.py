@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from crashframe.plans import (
     analyses,
     approximate,
+    factors,
     insights,
     linkage,
+    matching,
     occurrence,
     profiling,
     risk,
     summary,
     typed,
+    vehicles,
     views,
 )
 from crashframe.schema import CHARGES, UNITS
@@ -491,6 +494,22 @@ def alcohol_zip_stream(spark: SparkSession, tables_dir: str, folder: str | None
     return spark.read.parquet(f"{work}/result")
 
 
+def county_day_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Running crashes per county in any 24 hours over streamed crashes, to notice surges."""
+    work = folder or new_work_dir(spark, "county-day-stream")
+    source = stream_source(spark, tables_dir, "crashes")
+    pipelines.county_days(spark, source, f"{work}/result", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/result")
+
+
+def located_units_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Time and place of each unit's crash, while units and crashes both stream in."""
+    work = folder or new_work_dir(spark, "located-units-stream")
+    sources = [stream_source(spark, tables_dir, name) for name in ("units", "crashes")]
+    pipelines.locate_units(spark, *sources, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/table")
+
+
 # --- sinks and views ------------------------------------------------------------
 
 
@@ -545,3 +564,24 @@ def charge_outcome_by_severity(spark: SparkSession, tables_dir: str) -> DataFram
 def restraint_use_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons, killed share and share of the band per age band and restraint."""
     return insights.restraint_use_by_age_band(_t(spark, tables_dir, "persons"))
+
+
+def vehicles_any_period(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimated different vehicles in crashes over 28 days, from sketches stored per day."""
+    work = folder or new_work_dir(spark, "daily-vehicles")
+    vehicles.store_daily_vehicles(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "crashes"), work)
+    return vehicles.vehicles_per_period(spark, work)
+
+
+def fatal_factor_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of circumstances that often meet in a death, with how deadly each is."""
+    return factors.fatal_factor_combinations(_t(spark, tables_dir, "persons"), _t(spark, tables_dir, "units"))
+
+
+def belt_effect_matches(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Belted drivers matched with comparable unbelted ones; their shares of deaths are stored as a report."""
+    work = folder or new_work_dir(spark, "belt-effect")
+    matching.belt_effect_matches(_t(spark, tables_dir, "persons"), _t(spark, tables_dir, "units")).write.parquet(f"{work}/matches")
+    matches = spark.read.parquet(f"{work}/matches")
+    matching.matched_death_shares(matches).write.parquet(f"{work}/report")
+    return matches

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crashframe.functions.expressions import any_of, contains_ci, null_as_zero, trim_space
-from crashframe.schema import CHARGES, UNIT_KEY, UNITS
+from crashframe.functions.expressions import any_of, contains_ci, normalize_label, null_as_zero, trim_space
+from crashframe.schema import CHARGES, CRASHES, UNIT_KEY, UNITS
 
 #: Upper bound on new files per micro-batch, so a large backlog is worked
 #: off in several bounded batches (also under an available-now trigger).
 MAX_FILES_PER_TRIGGER = 1000
 
+#: Tasks among which the units of one crash are spread where they meet its time and place.
+CRASH_PARTS = 16
+
 
 def read_stream(
     spark: SparkSession,
@@ -179,3 +182,60 @@ def alcohol_zips(
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_each_batch(result))
     return _start(writer, checkpoint, available_now)
+
+
+def county_days(
+    spark: SparkSession,
+    source: str,
+    result: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Running distinct crashes per county in each 24 hours that begin at a full hour.
+
+    A crash counts once per county and window, whatever rows report it, and
+    late rows count in full.  The result at ``result`` (county, window_start,
+    crashes) is rewritten after every batch; rows without a time are skipped.
+    """
+    county = normalize_label("cnty_id")
+    crashes = (
+        read_stream(spark, source, CRASHES, max_files_per_trigger)
+        .where("crash_time IS NOT NULL")
+        .select(
+            "crash_id", F.when(~county.isin("", "NA", "UNKNOWN"), county).alias("county"),
+            F.window("crash_time", "24 hours", "1 hour")["start"].alias("window_start"),
+        )
+        .dropDuplicates()
+    )
+    counts = crashes.groupBy("county", "window_start").agg(F.count(F.lit(1)).alias("crashes"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_each_batch(result))
+    return _start(writer, checkpoint, available_now)
+
+
+def locate_units(
+    spark: SparkSession,
+    units_source: str,
+    crashes_source: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Appends each unit with each time and place reported for its crash to the Parquet table at ``table``.
+
+    Both sides are kept as state without a time limit, so either may arrive
+    first and however late.  Each is free of repeats before they meet, and so is
+    the table.  A crash's times and places go to CRASH_PARTS tasks and each of
+    its units to one of them, so that a bulk crash is shared out.
+    """
+    units = (
+        read_stream(spark, units_source, UNITS, max_files_per_trigger).select(*UNIT_KEY).dropDuplicates()
+        .withColumn("_part", F.pmod(F.xxhash64("unit_nbr"), F.lit(CRASH_PARTS)))
+    )
+    places = (
+        read_stream(spark, crashes_source, CRASHES, max_files_per_trigger).dropDuplicates()
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CRASH_PARTS - 1).cast("long"))))
+    )
+    located = units.join(places, ["crash_id", "_part"]).select(*UNIT_KEY, *CRASHES.fieldNames()[1:])
+    return _start(located.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint, available_now)

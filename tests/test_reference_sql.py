@@ -17,6 +17,8 @@ STREAM_QUERIES = [
     "charges_stream_quarantine",
     "make_casualties_stream",
     "alcohol_zip_stream",
+    "county_day_stream",
+    "located_units_stream",
 ]
 # Results that may legitimately be empty on the test tables.
 MAY_BE_EMPTY = {"persons_per_unit", "male_fatality_crashes"}
