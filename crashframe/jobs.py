@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashframe.plans import (
     analyses,
     approximate,
+    clusters,
     factors,
     insights,
     linkage,
@@ -585,3 +586,8 @@ def belt_effect_matches(spark: SparkSession, tables_dir: str, folder: str | None
     matches = spark.read.parquet(f"{work}/matches")
     matching.matched_death_shares(matches).write.parquet(f"{work}/report")
     return matches
+
+
+def crash_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident black spots of any shape, with the crashes that belong to each."""
+    return clusters.crash_clusters(_t(spark, tables_dir, "crashes"))
