@@ -14,20 +14,24 @@ from crashframe.plans import (
     analyses,
     approximate,
     clusters,
+    counties,
     factors,
     insights,
     linkage,
     matching,
     occurrence,
     profiling,
+    publication,
+    records,
     risk,
     summary,
     typed,
     vehicles,
     views,
+    warehouse,
 )
-from crashframe.schema import CHARGES, UNITS
-from crashframe.session import new_work_dir
+from crashframe.schema import CHARGES, STORED_SCHEMAS, UNITS
+from crashframe.session import new_work_dir, stored
 from crashframe.sources.csv import read_csv_typed, write_csv
 from crashframe.sources.sinks import output_format, read_result, write_result
 from crashframe.sources.tables import read_table, read_tables, stream_source
@@ -591,3 +595,31 @@ def belt_effect_matches(spark: SparkSession, tables_dir: str, folder: str | None
 def crash_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accident black spots of any shape, with the crashes that belong to each."""
     return clusters.crash_clusters(_t(spark, tables_dir, "crashes"))
+
+
+def county_from_nearest_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties of crashes reported without one, from the nearest crash whose county is known."""
+    return counties.county_from_nearest_crash(_t(spark, tables_dir, "crashes"))
+
+
+def unit_master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per unit, with the damage areas of all its reports and the columns in which they disagree."""
+    return records.unit_master_records(_t(spark, tables_dir, "units"))
+
+
+def persons_public_extract(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Persons data fit for publication; how many persons are left out is stored as a report."""
+    work = folder or new_work_dir(spark, "public-extract")
+    groups = stored(publication.person_groups(_t(spark, tables_dir, "persons")), "person-groups")
+    publication.public_groups(groups).write.mode("overwrite").parquet(f"{work}/groups")
+    public = spark.read.parquet(f"{work}/groups")
+    publication.left_out(public).write.mode("overwrite").parquet(f"{work}/report")
+    return publication.public_rows(public)
+
+
+def crash_warehouse_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Turns a raw delivery into clean stored tables; returns what became of each table's rows."""
+    work = folder or new_work_dir(spark, "warehouse")
+    tables = read_tables(spark, tables_dir, STORED_SCHEMAS)
+    warehouse.refresh_warehouse(tables, work)
+    return warehouse.refresh_report(spark, tables, work)
