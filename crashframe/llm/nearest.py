@@ -12,6 +12,7 @@ products by 2 <q, x> = |q|^2 + |x|^2 - d(q, x)^2.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from crashframe.session import stored
 BLOCK = 8192
 QUERIES = 1024
 PAGE = 128
+#: Query blocks up to this size in all are sent to every task.  Beyond it, queries and
+#: candidates are dealt into parts of about this size, and every two parts meet in one cell.
+PART_BYTES = 64 << 20
 BLOCKED = "dimensions int, ids binary, vectors binary"
 HIT = "query_id long, vec_id long, score long"
 
@@ -52,17 +56,33 @@ def top_products(
     queries = stored(chosen.where("asks").coalesce(64).mapInArrow(blocks(QUERIES), BLOCKED), "query-blocks")
     candidates = chosen.mapInArrow(blocks(BLOCK), BLOCKED)
     asked = queries.toDF("dimensions", "query_ids", "queries")
+    size, number = queries.agg(F.sum(F.length("vectors")), F.sum(F.length("ids") / 8)).first()
+    if (size or 0) <= PART_BYTES:
+        pairs = candidates.join(F.broadcast(asked), "dimensions")
+    else:
+        query_parts = -(-size // PART_BYTES)
+        parts = math.ceil(chosen.count() * size / number / PART_BYTES)
+        pairs = _dealt(candidates, "ids", "part", parts, "query_part", query_parts).join(
+            _dealt(asked, "query_ids", "query_part", query_parts, "part", parts), ["dimensions", "part", "query_part"]
+        ).drop("part", "query_part")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search(batches, k)
 
-    hits = candidates.join(asked, "dimensions").mapInArrow(search, HIT).distinct()
+    hits = pairs.mapInArrow(search, HIT).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _dealt(blocks: DataFrame, ids: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+    """Every block in one part of its ``own`` side, once for each part of the ``other`` side."""
+    return blocks.withColumns(
+        {own: F.pmod(F.xxhash64(ids), F.lit(parts)), other: F.explode(F.sequence(F.lit(0), F.lit(others - 1)))}
+    )
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int, scale: float) -> Iterator[pa.RecordBatch]:
     """Quantized vectors of one length, packed in rows of up to ``rows`` vectors."""
     held: dict[int, list[tuple[int, np.ndarray]]] = {}
@@ -152,11 +172,15 @@ class MTree:
 
 
 def _search(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Best hits of each pair of blocks.  Pairs with one candidate block follow each other and share its tree."""
+    indexed, tree = None, None
     for batch in batches:
         for row in range(batch.num_rows):
             width, ids, vectors, query_ids, queries = (c[row] for c in batch.columns)
-            keys = np.frombuffer(ids.as_buffer(), np.int64)
-            tree = MTree(keys, np.frombuffer(vectors.as_buffer(), np.float64).reshape(len(keys), width.as_py()))
+            if tree is None or indexed != (ids, vectors):
+                keys = np.frombuffer(ids.as_buffer(), np.int64)
+                tree = MTree(keys, np.frombuffer(vectors.as_buffer(), np.float64).reshape(len(keys), width.as_py()))
+                indexed = ids, vectors
             asked = np.frombuffer(query_ids.as_buffer(), np.int64)
             hits = []
             for key, query in zip(asked, np.frombuffer(queries.as_buffer(), np.float64).reshape(len(asked), width.as_py()), strict=True):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashframe.llm import chat, nearest, urls
@@ -51,12 +53,19 @@ def test_turns_without_number_are_all_kept(spark):
     assert sum(parts) == 50 and 1 < len(parts) <= 5
 
 
-def test_top_products_match_all_products(spark):
+@pytest.mark.parametrize("part", [nearest.PART_BYTES, 500])
+def test_top_products_match_all_products(spark, monkeypatch, part):
+    # With small parts, no side is sent to every task, and blocks meet in cells.
+    monkeypatch.setattr(nearest, "PART_BYTES", part)
+    monkeypatch.setattr(nearest, "BLOCK", 100)
+    monkeypatch.setattr(nearest, "QUERIES", 4)
     rng = random.Random(4)
     vectors = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(700)]
     vectors += [(i, vectors[i - 700][1]) for i in range(700, 720)]
     odd = [(800, None), (801, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (802, [float("nan")] * 6), (803, [float("inf")] * 6), (None, [9.0] * 6), (850, [1.0, 2.0])]
-    rows = spark.createDataFrame([*vectors, vectors[0], *odd], "vec_id long, embedding array<double>")
+    rows = spark.createDataFrame([*vectors, vectors[0], *odd], "vec_id long, embedding array<double>").repartition(2)
+    # Columns beyond id and vector bear names that the search uses inside.
+    rows = rows.withColumns({c: F.lit("x") for c in ("ids", "vectors", "part", "asks", "score", "dimensions")})
     got = nearest.top_products(rows, F.col("vec_id") % 50 == 0).collect()
     whole = {i: [int(256 * x // 1) for x in v] for i, v in vectors}
     expected = set()
@@ -85,3 +94,32 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judged_urls(pages, rules).collect()}
     assert got == dict(enumerate(cases.values()))
     assert urls.judged_urls(pages.limit(0), rules).collect() == []
+
+
+def test_filed_rules_judge_like_all_rules(spark):
+    rng = random.Random(8)
+    hosts = ["a.com", "b.a.com", "ba.com", "x.net", "www.x.net", "com"]
+    paths = ["/", "/en/", "/en/ads/", "/EN/", "/login", "/a.b", "/a-b/c"]
+    rules = [urls.site_rule(rng.choice(["allow", "block"]), h, p) for h in hosts for p in paths if rng.random() < 0.5]
+    rules += urls.page_rules()
+    endings = ["", "x", "1?q=/ads/", "#/login", "/ads/cart", "é/" + "long/" * 20_000]
+    addresses = [f"http://{h}{p}{e}" for h in hosts for p in paths for e in endings] + ["", "://", "http:///en/", None]
+    # Columns beyond id and URL bear names that the filter uses inside.
+    pages = spark.createDataFrame([(i, u, "x", "x", "x") for i, u in enumerate(addresses)], "page_id long, url string, word string, host string, rule string")
+    got = {r.page_id: r for r in urls.judged_urls(pages, rules).collect()}
+    assert len(got) == len(addresses)
+    for i in range(len(addresses)):
+        place = f"//{got[i].host}{got[i].path}"
+        fitting = [r for r in rules if re.search(r.pattern, place)]
+        best = max((r.rank for r in fitting), default=None)
+        expected = {(r.name, r.verdict) for r in fitting if r.rank == best} or {(None, "allow")}
+        assert (got[i].rule, got[i].verdict) in expected
+
+
+def test_long_turns_and_clashing_columns(spark):
+    # Made-up chat turns.
+    long = "word " * 200_000
+    rows = [(1, 1, "ann", long, "x", "x"), (1, 2, "bob", "ok", "x", "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part string, perspective string")
+    got = {r.perspective: r for r in chat.perspectives(turns).collect()}
+    assert set(got) == {"ann", "bob"} and all(long in r.text for r in got.values())
