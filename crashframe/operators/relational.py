@@ -20,6 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that grows with the data: both sides are dealt out by key.
+
+    Spark estimates a side from the size of its compressed files and the columns kept.
+    A few key columns of a wide table then look small enough to broadcast, and millions
+    of rows pass through the driver.  This rules that out.
+    """
+    return df.hint("merge")
+
+
 def ranking_order(measure: str, label: str | Sequence[str]) -> list[Column]:
     """Measure descending (NULL last), then label(s) ascending with NULL last."""
     labels = [label] if isinstance(label, str) else list(label)

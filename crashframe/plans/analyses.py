@@ -29,6 +29,7 @@ from crashframe.operators.relational import (
     keep_frequent_values,
     rank_slice,
     ranking_order,
+    shuffled,
     top_k,
     top_per_group,
     with_rank,
@@ -311,8 +312,8 @@ def _speeding_make_counts(
         common, pairs, "veh_lic_state_id", states, PLATE_STATE_PLACEHOLDERS, "_rows"
     )
     return (
-        speeding.join(licensed, PERSON, "inner")
-        .join(common, UNIT, "inner")
+        speeding.join(shuffled(licensed), PERSON, "inner")
+        .join(shuffled(common), UNIT, "inner")
         .groupBy("veh_make_id")
         .agg(F.count(F.lit(1)).alias("offence_count"))
     )
