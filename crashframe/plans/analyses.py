@@ -102,7 +102,7 @@ def _fatal_no_airbag_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        cars.join(dead_drivers, UNIT, "inner")
+        cars.join(shuffled(dead_drivers), UNIT, "inner")
         .groupBy("veh_make_id")
         .agg(F.count(F.lit(1)).alias("pairs"))
     )
@@ -136,7 +136,7 @@ def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
         .where(in_ci("prsn_type_id", DRIVER_TYPES) & in_ci("drvr_lic_type_id", HIT_AND_RUN_LICENCES))
         .distinct()
     )
-    return fled.join(licensed, UNIT, "inner").select(
+    return fled.join(shuffled(licensed), UNIT, "inner").select(
         *UNIT, "veh_hnr_fl", "prsn_nbr", "prsn_type_id", "drvr_lic_type_id"
     )
 
@@ -149,7 +149,7 @@ def _no_female_state_counts(persons: DataFrame) -> DataFrame:
     crash_states = rows.select("crash_id", "drvr_lic_state_id").distinct()
     female_crashes = rows.where(equals_ci("prsn_gndr_id", "FEMALE")).select("crash_id").distinct()
     return (
-        crash_states.join(female_crashes, "crash_id", "left_anti")
+        crash_states.join(shuffled(female_crashes), "crash_id", "left_anti")
         .groupBy("drvr_lic_state_id")
         .agg(F.count(F.lit(1)).alias("crashes"))
     )
@@ -211,7 +211,7 @@ def _style_ethnicity_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        styles.join(ethnicities, UNIT, "inner")
+        styles.join(shuffled(ethnicities), UNIT, "inner")
         .groupBy("veh_body_styl_id", "prsn_ethnicity_id")
         .agg(F.count(F.lit(1)).alias("pairs"))
     )
@@ -241,7 +241,7 @@ def _alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
     )
     zips = persons.select(*PERSON, "drvr_zip").where(F.col("drvr_zip").isNotNull()).distinct()
     return (
-        zips.join(alcohol_units, UNIT, "left_semi")
+        zips.join(shuffled(alcohol_units), UNIT, "left_semi")
         .select("drvr_zip", "crash_id")
         .distinct()
         .groupBy("drvr_zip")
@@ -285,7 +285,7 @@ def insured_severe_no_property(units: DataFrame, damages: DataFrame, above: int
     damage_crashes = (
         damages.where(F.col("damaged_property").contains("NONE")).select("crash_id").distinct()
     )
-    return unit_crashes.join(damage_crashes, "crash_id", "left_semi")
+    return unit_crashes.join(shuffled(damage_crashes), "crash_id", "left_semi")
 
 
 def _speeding_make_counts(

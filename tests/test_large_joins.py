@@ -13,3 +13,8 @@ def broadcasts(df: DataFrame) -> int:
 
 def test_speeding_makes_broadcast_only_the_frequent_values(spark, sf0001):
     assert broadcasts(jobs.top_speeding_makes(spark, sf0001)) == 2
+
+
+def test_analyses_broadcast_no_growing_side(spark, sf0001):
+    # The lists of frequent colours and plate states are sent to all tasks.
+    assert broadcasts(jobs.answer_summary(spark, sf0001)) == 2
