@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashframe.operators.relational import shuffled
+
 
 def _deletions(text: Column) -> Column:
     """The text itself and every text that is left when one character is taken out."""
@@ -26,7 +28,7 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_text: str, right_tex
         for table, column, name in ((left, left_text, "_left"), (right, right_text, "_right"))
     )
     return (
-        one.join(other, "deletion")
+        one.join(shuffled(other), "deletion")
         .where(F.levenshtein("_left", "_right", 1) >= 0)
         .select(F.col("_left").alias(left_text), F.col("_right").alias(right_text))
         .distinct()

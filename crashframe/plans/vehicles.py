@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import vin_key
 from crashframe.operators.fuzzy import within_one_edit
+from crashframe.operators.relational import shuffled
 
 #: Base-2 logarithm of the registers of a daily sketch; estimates then err by about 0.8%.
 SKETCH_BITS = 14
@@ -23,7 +24,7 @@ def misread_vins(readings: DataFrame, vins: DataFrame) -> DataFrame:
     Equal readings are looked up once, so a text noted for very many units costs no more.
     """
     fitting = within_one_edit(readings, vins, "reading", "vin")
-    return readings.select("crash_id", "unit_nbr", "reading").distinct().join(fitting, "reading").select(
+    return readings.select("crash_id", "unit_nbr", "reading").distinct().join(shuffled(fitting), "reading").select(
         "crash_id", "unit_nbr", "reading", "vin"
     )
 
@@ -36,7 +37,7 @@ def store_daily_vehicles(units: DataFrame, crashes: DataFrame, path: str) -> Non
     days = crashes.where("crash_time IS NOT NULL").groupBy("crash_id").agg(F.to_date(F.min("crash_time")).alias("day"))
     seen = units.select("crash_id", vin_key("vin").alias("vin")).where("vin IS NOT NULL").distinct()
     (
-        seen.join(days, "crash_id").groupBy("day").agg(F.hll_sketch_agg("vin", SKETCH_BITS).alias("vehicles"))
+        seen.join(shuffled(days), "crash_id").groupBy("day").agg(F.hll_sketch_agg("vin", SKETCH_BITS).alias("vehicles"))
         .write.mode("overwrite").parquet(path)
     )
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashframe import jobs
+from crashframe.plans import profiling, vehicles
+from crashframe.sources.tables import read_table, read_tables
 
 
 def broadcasts(df: DataFrame) -> int:
@@ -18,3 +21,9 @@ def test_speeding_makes_broadcast_only_the_frequent_values(spark, sf0001):
 def test_analyses_broadcast_no_growing_side(spark, sf0001):
     # The lists of frequent colours and plate states are sent to all tasks.
     assert broadcasts(jobs.answer_summary(spark, sf0001)) == 2
+
+
+def test_misread_vins_broadcast_no_deletions(spark, sf0001):
+    vins = vehicles.known_vins(read_table(spark, sf0001, "units"))
+    readings = read_table(spark, sf0001, "units").select("crash_id", "unit_nbr", F.upper("vin").alias("reading"))
+    assert broadcasts(vehicles.misread_vins(readings, vins)) == 0
