@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crashframe.functions.expressions import is_null_or_empty, whole_number_text
-from crashframe.operators.relational import key_fanout, null_safe_join, repeated_keys
+from crashframe.operators.relational import key_fanout, null_safe_join, repeated_keys, shuffled
 from crashframe.schema import GRAINS, type_name
 
 
@@ -309,7 +309,7 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     result = {}
     for child, (parent, key) in PARENTS.items():
         parent_keys = tables[parent].select(*key).distinct()
-        result[child] = tables[child].join(parent_keys, list(key), "left_anti")
+        result[child] = tables[child].join(shuffled(parent_keys), list(key), "left_anti")
     return result
 
 

@@ -27,3 +27,8 @@ def test_misread_vins_broadcast_no_deletions(spark, sf0001):
     vins = vehicles.known_vins(read_table(spark, sf0001, "units"))
     readings = read_table(spark, sf0001, "units").select("crash_id", "unit_nbr", F.upper("vin").alias("reading"))
     assert broadcasts(vehicles.misread_vins(readings, vins)) == 0
+
+
+def test_orphan_rows_broadcast_no_parent_keys(spark, sf0001):
+    orphans = profiling.orphan_rows(read_tables(spark, sf0001))
+    assert [broadcasts(rows) for rows in orphans.values()] == [0] * len(orphans)
