@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashframe import jobs
 from crashframe.plans import profiling, vehicles
+from crashframe.plans.batch import ANALYSES
 from crashframe.sources.tables import read_table, read_tables
 
 
@@ -32,3 +33,9 @@ def test_misread_vins_broadcast_no_deletions(spark, sf0001):
 def test_orphan_rows_broadcast_no_parent_keys(spark, sf0001):
     orphans = profiling.orphan_rows(read_tables(spark, sf0001))
     assert [broadcasts(rows) for rows in orphans.values()] == [0] * len(orphans)
+
+
+def test_batch_results_broadcast_no_growing_side(spark, sf0001):
+    tables = read_tables(spark, sf0001)
+    found = {name: broadcasts(build(tables)) for name, build in ANALYSES.items()}
+    assert {name: n for name, n in found.items() if n} == {"top_speeding_makes": 2}
