@@ -39,3 +39,7 @@ def test_batch_results_broadcast_no_growing_side(spark, sf0001):
     tables = read_tables(spark, sf0001)
     found = {name: broadcasts(build(tables)) for name, build in ANALYSES.items()}
     assert {name: n for name, n in found.items() if n} == {"top_speeding_makes": 2}
+
+
+def test_views_broadcast_no_growing_side(spark, sf0001):
+    assert broadcasts(jobs.sql_over_views(spark, sf0001)) == 2
