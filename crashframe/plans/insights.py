@@ -15,7 +15,7 @@ combined on every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import (
@@ -357,12 +357,23 @@ def unit_count_inconsistencies(units: DataFrame) -> DataFrame:
 def person_factor_fatality(persons: DataFrame) -> DataFrame:
     """Persons and killed persons per value of six protective and test columns."""
     cols = list(PERSON_FACTOR_COLUMNS)
-    long = persons.select(*PERSON, "prsn_injry_sev_id", *cols).unpivot(
-        PERSON + ["prsn_injry_sev_id"], cols, "column_name", "_value"
-    )
-    per_person = long.groupBy(
-        "column_name", normalize_label("_value").alias("factor_value"), *PERSON
-    ).agg(F.max(F.coalesce(_killed(), F.lit(False))).alias("killed"))
+    # A person's reports are brought together before they are parted by column,
+    # so one row per person is shuffled and held, not one per person and column.
+    report = F.struct(F.coalesce(_killed(), F.lit(False)).alias("killed"), *[normalize_label(c).alias(c) for c in cols])
+    people = persons.select(*PERSON, report.alias("report")).groupBy(*PERSON).agg(F.collect_set("report").alias("reports"))
+
+    def values(reports: Column) -> Column:
+        listed = F.transform(reports, lambda r: F.array(*[
+            F.struct(F.lit(c).alias("column_name"), r[c].alias("factor_value")) for c in cols
+        ]))
+        return F.array_distinct(F.flatten(listed))
+
+    def marked(found: Column, killed: bool) -> Column:
+        return F.transform(found, lambda v: F.struct(*[v[c].alias(c) for c in ("column_name", "factor_value")], F.lit(killed).alias("killed")))
+
+    deadly = values(F.filter("reports", lambda r: r["killed"]))
+    others = F.array_except(values(F.col("reports")), deadly)
+    per_person = people.select(F.inline(F.concat(marked(deadly, True), marked(others, False))))
     return (
         per_person.groupBy("column_name", "factor_value")
         .agg(_count("persons"), F.count_if("killed").alias("killed"))

@@ -128,3 +128,19 @@ def test_restraint_by_age_band_counts_persons_once_per_band(spark):
         (30, None): (1, 0, 0.0, 1 / 3),
         (None, "NONE"): (2, 1, 0.5, 1.0),
     }
+
+
+def test_person_factors_are_shuffled_once_per_person(spark):
+    rows = [
+        person(1, 1, prsn_rest_id="belt", prsn_injry_sev_id="KILLED"),
+        person(1, 1, prsn_rest_id=" BELT ", prsn_injry_sev_id="NOT INJURED"),
+        person(1, 1, prsn_rest_id="NONE", prsn_injry_sev_id="NOT INJURED"),
+        person(2, 1, prsn_rest_id="BELT"),
+    ]
+    result = insights.person_factor_fatality(persons(spark, rows))
+    restraints = result.where("column_name = 'prsn_rest_id'")
+    assert {(r.factor_value, r.persons, r.killed) for r in restraints.collect()} == {("BELT", 2, 1), ("NONE", 1, 0)}
+    helmets = result.where("column_name = 'prsn_helmet_id'").collect()
+    assert [(r.factor_value, r.persons, r.killed) for r in helmets] == [(None, 2, 1)]
+    # No row is multiplied by the number of columns before the shuffle.
+    assert "Expand" not in result._jdf.queryExecution().sparkPlan().toString()
