@@ -29,7 +29,7 @@ from crashframe.functions.expressions import (
     null_as_zero,
     vin_key,
 )
-from crashframe.operators.relational import ranking_order, top_per_group
+from crashframe.operators.relational import ranking_order, shuffled, top_per_group
 from crashframe.schema import PERSON_KEY, UNIT_KEY
 
 UNIT = list(UNIT_KEY)
@@ -442,7 +442,7 @@ def unlicensed_driver_makes(units: DataFrame, persons: DataFrame) -> DataFrame:
     rows = (
         units.select(*UNIT, "veh_make_id", "death_cnt")
         .distinct()
-        .join(unlicensed, UNIT, "left_semi")
+        .join(shuffled(unlicensed), UNIT, "left_semi")
     )
     per_unit = rows.groupBy("veh_make_id", *UNIT).agg(F.sum(null_as_zero("death_cnt")).alias("deaths"))
     return per_unit.groupBy("veh_make_id").agg(
@@ -454,7 +454,7 @@ def body_style_ethnicity_crosstab(units: DataFrame, persons: DataFrame) -> DataF
     """Unit-person pairs per body style, one column per main ethnicity plus other."""
     styles = units.select(*UNIT, "veh_body_styl_id").distinct()
     people = persons.select(*PERSON, "prsn_ethnicity_id").distinct()
-    pairs = styles.join(people, UNIT, "inner").select(
+    pairs = styles.join(shuffled(people), UNIT, "inner").select(
         "veh_body_styl_id", normalize_label("prsn_ethnicity_id").alias("eth")
     )
     known = [F.count_if(F.col("eth") == e).alias(e.lower()) for e in CROSSTAB_ETHNICITIES]
@@ -478,7 +478,7 @@ def alcohol_evidence_agreement(units: DataFrame, persons: DataFrame) -> DataFram
     )
     people = persons.select(*PERSON, "prsn_alc_rslt_id").distinct()
     return (
-        people.join(alcohol_units, UNIT, "left")
+        people.join(shuffled(alcohol_units), UNIT, "left")
         .select(
             F.coalesce(F.col("_alcohol"), F.lit(False)).alias("alcohol_factor"),
             normalize_label("prsn_alc_rslt_id").alias("alcohol_result"),
@@ -496,7 +496,7 @@ def speeding_by_licence_state(charges: DataFrame, persons: DataFrame) -> DataFra
     return (
         persons.select(*PERSON, normalize_label("drvr_lic_state_id").alias("licence_state"))
         .distinct()
-        .join(speeders, PERSON, "left_semi")
+        .join(shuffled(speeders), PERSON, "left_semi")
         .groupBy("licence_state")
         .agg(_count("persons"))
     )
@@ -519,7 +519,7 @@ def licence_condition_outcomes(
     fatal = fatal_unit_keys(units).withColumn("_fatal", F.lit(True))
     return (
         conditions.distinct()
-        .join(fatal, UNIT, "left")
+        .join(shuffled(fatal), UNIT, "left")
         .groupBy("kind", "condition")
         .agg(_count("units"), F.count_if(F.col("_fatal").isNotNull()).alias("fatal_units"))
     )
@@ -610,7 +610,7 @@ def factor_fatality_share(units: DataFrame) -> DataFrame:
     )
     fatal = fatal_unit_keys(units).withColumn("_fatal", F.lit(True))
     return (
-        per_unit.join(fatal, UNIT, "left")
+        per_unit.join(shuffled(fatal), UNIT, "left")
         .groupBy("factor")
         .agg(_count("units"), F.count_if(F.col("_fatal").isNotNull()).alias("fatal_units"))
         .withColumn("fatal_share", F.col("fatal_units") / F.col("units"))
@@ -630,7 +630,7 @@ def charge_outcome_by_severity(persons: DataFrame, charges: DataFrame) -> DataFr
     per_person = persons.select(severity, *PERSON).distinct()
     charged = charges.select(*PERSON).distinct().withColumn("_charged", F.lit(True))
     return (
-        per_person.join(charged, PERSON, "left")
+        per_person.join(shuffled(charged), PERSON, "left")
         .groupBy("injury_severity")
         .agg(_count("persons"), F.count_if(F.col("_charged").isNotNull()).alias("charged_persons"))
         .withColumn("charged_share", F.col("charged_persons") / F.col("persons"))

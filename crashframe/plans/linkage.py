@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashframe.functions.expressions import vin_key
 from crashframe.operators.components import min_label_components, with_component_size
+from crashframe.operators.relational import shuffled
 
 
 def shared_vin_links(units: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def shared_vin_links(units: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = pairs.groupBy("vin").agg(F.count(F.lit(1)).alias("_crashes")).where(F.col("_crashes") > 1)
-    return pairs.join(shared.select("vin"), "vin", "left_semi")
+    return pairs.join(shuffled(shared.select("vin")), "vin", "left_semi")
 
 
 def vehicle_linked_crashes(units: DataFrame) -> DataFrame:
