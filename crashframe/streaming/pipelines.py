@@ -15,7 +15,7 @@ disks and is spread over the shuffle partitions by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -197,22 +197,61 @@ def county_days(
     A crash counts once per county and window, whatever rows report it, and
     late rows count in full.  The result at ``result`` (county, window_start,
     crashes) is rewritten after every batch; rows without a time are skipped.
+
+    The state holds one row per crash and county with its hours, not one for each of
+    the 24 windows around them.  A batch adds the windows that its new hours open.
     """
     county = normalize_label("cnty_id")
-    crashes = (
+    hours = (
         read_stream(spark, source, CRASHES, max_files_per_trigger)
         .where("crash_time IS NOT NULL")
         .select(
             "crash_id", F.when(~county.isin("", "NA", "UNKNOWN"), county).alias("county"),
-            F.window("crash_time", "24 hours", "1 hour")["start"].alias("window_start"),
+            F.window("crash_time", "1 hour")["start"].alias("hour"),
         )
         .dropDuplicates()
     )
-    counts = crashes.groupBy("county", "window_start").agg(F.count(F.lit(1)).alias("crashes"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_each_batch(result))
+    # The time of a batch is kept with its progress, so a batch that is run again has the same.
+    # It tells new hours from earlier ones, so the clock must not be set back between batches.
+    crashes = (
+        hours.withColumn("arrived", F.current_timestamp())
+        .groupBy("crash_id", "county").agg(F.collect_set(F.struct("arrived", "hour")).alias("reports"))
+    )
+    writer = crashes.writeStream.outputMode("update").foreachBatch(_add_windows(result, f"{checkpoint}/totals"))
     return _start(writer, checkpoint, available_now)
 
 
+def _windows(reports: Column) -> Column:
+    """Starts of the 24-hour windows that hold any of the reported hours."""
+    starts = F.transform(reports, lambda r: F.sequence(r["hour"] - F.expr("INTERVAL 23 HOURS"), r["hour"], F.expr("INTERVAL 1 HOUR")))
+    return F.array_distinct(F.flatten(starts))
+
+
+def _add_windows(result: str, totals: str):
+    """Adds a batch's new windows to the totals before it.
+
+    Totals alternate between two folders, so those before a batch are whole until it is done.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = F.array_max("reports")["arrived"]
+        earlier = F.filter("reports", lambda r: r["arrived"] < latest)
+        opened = F.array_except(_windows(F.col("reports")), _windows(earlier))
+        counts = (
+            batch.select("county", F.explode(opened).alias("window_start"))
+            .groupBy("county", "window_start").agg(F.count(F.lit(1)).alias("crashes"))
+        )
+        if batch_id:
+            before = spark.read.schema(counts.schema).parquet(f"{totals}/{(batch_id - 1) % 2}")
+            counts = before.unionByName(counts).groupBy("county", "window_start").agg(F.sum("crashes").alias("crashes"))
+        current = f"{totals}/{batch_id % 2}"
+        counts.write.mode("overwrite").parquet(current)
+        spark.read.schema(counts.schema).parquet(current).write.mode("overwrite").parquet(result)
+
+    return write
+
+
 def locate_units(
     spark: SparkSession,
     units_source: str,

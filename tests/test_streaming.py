@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
-from builders import unit, units
+from builders import table, unit, units
 from duckdb_compare import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
@@ -107,3 +108,18 @@ def test_job_started_again_in_its_folder_goes_on(spark, sf0001, scratch):
     folder = os.path.join(scratch, "job")
     first = jobs.units_stream_ingest(spark, sf0001, folder).count()
     assert jobs.units_stream_ingest(spark, sf0001, folder).count() == first > 0
+
+
+def test_county_days_keep_one_state_row_per_crash_and_add_only_new_windows(spark, scratch):
+    inbox, result, ck = (os.path.join(scratch, p) for p in ("inbox", "result", "ck"))
+    noon = datetime(2020, 1, 1, 12, 30)
+    seen = set()
+    for hours in ([0, 2], [1, 2, 30], [], [-5, 0]):
+        rows = [{"crash_id": c, "crash_time": noon + timedelta(hours=h), "cnty_id": "Travis"} for h in hours for c in range(40)]
+        table(spark, "crashes", rows).write.mode("append").parquet(inbox)
+        query = pipelines.county_days(spark, inbox, result, ck)
+        query.awaitTermination()
+        seen |= {noon.replace(minute=0) + timedelta(hours=h - back) for h in hours for back in range(24)}
+        assert {(r.window_start, r.crashes) for r in spark.read.parquet(result).collect()} == {(w, 40) for w in seen}
+    # 40 crashes, and their 5 different hours each.
+    assert sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) == 40 + 40 * 5
