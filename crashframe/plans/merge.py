@@ -24,6 +24,8 @@ from crashframe.session import file_system
 BUCKET_COLUMN = "crash_bucket"
 #: Number of crash buckets; bounds the size of the broadcast bucket list.
 DEFAULT_BUCKETS = 64
+#: Unit numbers of a crash that are written by one task.  Only bulk crashes have more.
+UNITS_TOGETHER = 1024
 
 
 def crash_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -32,9 +34,11 @@ def crash_bucket(buckets: int = DEFAULT_BUCKETS) -> Column:
 
 def _by_bucket(df: DataFrame) -> DataFrame:
     # Rows of one bucket go to few tasks, so each bucket folder gets few
-    # files; adaptive execution splits a bucket made large by a bulk crash
-    # over several tasks instead of writing it from one.
-    return df.hint("rebalance", BUCKET_COLUMN)
+    # files.  Adaptive execution splits a large bucket only between the tasks
+    # that it comes from, and a bulk crash may come from one; so its units are
+    # also parted by their numbers.  Other crashes have too few to be parted.
+    parted = df.withColumn("_part", F.floor(F.col("unit_nbr") / UNITS_TOGETHER))
+    return parted.hint("rebalance", BUCKET_COLUMN, "_part").drop("_part")
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:

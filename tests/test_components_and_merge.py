@@ -127,3 +127,20 @@ def test_linked_components_match_union_find(spark):
     got = {r.node: r.component_id for r in linked_components(frame, "a", "b").collect()}
     assert got == {n: expected[n][0] if n in expected else n for pair in pairs for n in pair}
     assert linked_components(frame.limit(0), "a", "b").collect() == []
+
+
+def test_bulk_crash_is_written_by_several_tasks(spark, scratch):
+    # One task delivers all units of the crash, as a file does that holds a bulk record.
+    path = os.path.join(scratch, "table")
+    bulk = units(spark, [unit(7, n) for n in range(20_000)]).coalesce(1)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        write_crash_table(bulk, path)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(spark.read.parquet(path).inputFiles()) > 4
+    assert read_crash_table(spark, path).agg(F.count("*"), F.count_distinct("unit_nbr")).first() == (20_000, 20_000)
