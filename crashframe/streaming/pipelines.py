@@ -27,8 +27,8 @@ from crashframe.schema import CHARGES, CRASHES, UNIT_KEY, UNITS
 #: off in several bounded batches (also under an available-now trigger).
 MAX_FILES_PER_TRIGGER = 1000
 
-#: Tasks among which the units of one crash are spread where they meet its time and place.
-CRASH_PARTS = 16
+#: Unit numbers of a crash that meet its time and place in one task.  Only bulk crashes have more.
+UNITS_TOGETHER = 1024
 
 
 def read_stream(
@@ -265,16 +265,15 @@ def locate_units(
 
     Both sides are kept as state without a time limit, so either may arrive
     first and however late.  Each is free of repeats before they meet, and so is
-    the table.  A crash's times and places go to CRASH_PARTS tasks and each of
-    its units to one of them, so that a bulk crash is shared out.
+    the table.  A crash's units are parted by their numbers.  Its times and places
+    first meet its parts, one for nearly every crash, and then the units of each, so
+    that a bulk crash is shared out and no other is kept more than once.
     """
     units = (
-        read_stream(spark, units_source, UNITS, max_files_per_trigger).select(*UNIT_KEY).dropDuplicates()
-        .withColumn("_part", F.pmod(F.xxhash64("unit_nbr"), F.lit(CRASH_PARTS)))
+        read_stream(spark, units_source, UNITS, max_files_per_trigger)
+        .select(*UNIT_KEY, F.floor(F.col("unit_nbr") / UNITS_TOGETHER).alias("_part"))
     )
-    places = (
-        read_stream(spark, crashes_source, CRASHES, max_files_per_trigger).dropDuplicates()
-        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CRASH_PARTS - 1).cast("long"))))
-    )
-    located = units.join(places, ["crash_id", "_part"]).select(*UNIT_KEY, *CRASHES.fieldNames()[1:])
+    places = read_stream(spark, crashes_source, CRASHES, max_files_per_trigger).dropDuplicates()
+    parts = units.select("crash_id", "_part").dropDuplicates().join(places, "crash_id")
+    located = units.dropDuplicates().join(parts, ["crash_id", "_part"]).select(*UNIT_KEY, *CRASHES.fieldNames()[1:])
     return _start(located.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint, available_now)

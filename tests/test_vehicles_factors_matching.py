@@ -137,3 +137,19 @@ def test_late_crashes_and_units_still_meet_after_a_restart(spark, scratch):
     assert got == [(1, 1, "None", "NA"), *sorted((2, n, t, c) for n in (1, 2) for t, c in ((str(noon), " travis"), (later, "TRAVIS")))]
     windows = spark.read.parquet(counts).collect()
     assert Counter(r.county for r in windows) == {"TRAVIS": 25, None: 24} and {r.crashes for r in windows} == {1}
+
+
+def test_places_are_kept_once_for_ordinary_crashes_and_reach_all_units_of_a_bulk_crash(spark, scratch):
+    from crashframe.streaming import pipelines
+
+    sources = {name: os.path.join(scratch, name) for name in ("units", "crashes")}
+    rows = [unit(1, n) for n in range(0, 3000, 500)] + [unit(c, 1) for c in range(2, 102)]
+    units(spark, rows).write.parquet(sources["units"])
+    table(spark, "crashes", [{"crash_id": c, "cnty_id": "TRAVIS"} for c in range(1, 102)]).write.parquet(sources["crashes"])
+    result = os.path.join(scratch, "located")
+    query = pipelines.locate_units(spark, sources["units"], sources["crashes"], result, os.path.join(scratch, "ck"))
+    query.awaitTermination()
+    got = sorted((r.crash_id, r.unit_nbr) for r in spark.read.parquet(result).collect())
+    assert got == sorted((r["crash_id"], r["unit_nbr"]) for r in rows)
+    kept = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+    assert len(rows) < kept < 10 * len(rows)
