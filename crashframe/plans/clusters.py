@@ -6,6 +6,9 @@ dense: they are core crashes of one cluster, and none of their pairs is looked a
 Only places in other cubes are compared with those around them.  A junction
 with very many crashes therefore costs no more than as many crashes elsewhere.
 
+What lies around is found through blocks of cubes: everything is filed in its own block, and
+whatever looks for neighbours goes to the few blocks that its surroundings reach into, not to each cube there.
+
 Two dense cubes are linked if any two of their crashes are near.  That is
 settled by halving their cubes again and again: two small cubes either are near
 throughout, or too far apart, or are parted further.
@@ -13,6 +16,7 @@ throughout, or too far apart, or are parted further.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import sin, sqrt
 
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashframe.operators.components import linked_components
+from crashframe.operators.relational import shuffled
 from crashframe.plans.occurrence import EARTH_METRES, _with_place
 from crashframe.session import stored
 
@@ -27,19 +32,25 @@ AXES = ("x", "y", "z")
 #: Into how many parts a side of a cube is cut at a time, and where a doubt of less than a millimetre is left.
 PARTS = 8
 FINEST_METRES = 0.0005
+#: Cubes along a side of a block.  Larger blocks mean fewer copies of what looks for neighbours, but more comparisons.
+BLOCK = 6
+BLOCKS = [f"block_{a}" for a in AXES]
 
 
 def _cube(side: float) -> Column:
     return F.struct(*[F.floor(F.col(a) / side).alias(a) for a in AXES])
 
 
-def _around(cube: str, reach: int) -> Column:
-    """The cubes up to ``reach`` steps from ``cube``, itself included."""
-    steps = range(-reach, reach + 1)
-    return F.explode(F.array(*[
-        F.struct(*[(F.col(cube)[a] + step).alias(a) for a, step in zip(AXES, (i, j, k), strict=True)])
-        for i in steps for j in steps for k in steps
-    ]))
+def _filed(rows: DataFrame) -> DataFrame:
+    """Adds the block that holds each row's ``cube``."""
+    return rows.withColumns({b: F.floor(F.col("cube")[a] / BLOCK) for a, b in zip(AXES, BLOCKS, strict=True)})
+
+
+def _reaching(rows: DataFrame, first: Callable[[str], Column], last: Callable[[str], Column]) -> DataFrame:
+    """Each row once for every block that has cubes from ``first`` to ``last``, which give a cube's number on an axis."""
+    for a, b in zip(AXES, BLOCKS, strict=True):
+        rows = rows.withColumn(b, F.explode(F.sequence(F.floor(first(a) / BLOCK), F.floor(last(a) / BLOCK))))
+    return rows
 
 
 def crash_clusters(crashes: DataFrame, metres: float = 100.0, least: int = 5) -> DataFrame:
@@ -62,11 +73,14 @@ def crash_clusters(crashes: DataFrame, metres: float = 100.0, least: int = 5) ->
         places.join(cubes, "cube").withColumn("dense", F.col("crashes") >= least).drop("crashes"), "crash-places"
     )
 
-    alone = places.where("NOT dense").select("crash_id", *AXES, _around("cube", 2).alias("cube"))
-    others = places.select("cube", "dense", "first_id", *[F.col(c).alias(f"near_{c}") for c in ("crash_id", *AXES)])
+    alone = _reaching(
+        places.where("NOT dense").select("crash_id", *AXES),
+        lambda a: F.floor((F.col(a) - near) / side), lambda a: F.floor((F.col(a) + near) / side),
+    )
+    others = _filed(places).select(*BLOCKS, "dense", "first_id", *[F.col(c).alias(f"near_{c}") for c in ("crash_id", *AXES)])
     apart = sum((F.col(a) - F.col(f"near_{a}")) * (F.col(a) - F.col(f"near_{a}")) for a in AXES)
     pairs = stored(
-        alone.join(others, "cube").where((F.col("crash_id") != F.col("near_crash_id")) & (apart <= near * near))
+        alone.join(shuffled(others), BLOCKS).where((F.col("crash_id") != F.col("near_crash_id")) & (apart <= near * near))
         .select("crash_id", F.col("near_crash_id").alias("near_id"), "dense", "first_id").distinct(),
         "crash-pairs",
     )
@@ -78,10 +92,11 @@ def crash_clusters(crashes: DataFrame, metres: float = 100.0, least: int = 5) ->
 
     # Of a dense cube's crashes, its first one stands for all.
     near_core = pairs.join(cores.withColumnRenamed("crash_id", "near_id"), "near_id", "left_semi").select(
-        "crash_id", F.when(F.col("dense"), F.col("first_id")).otherwise(F.col("near_id")).alias("near_id")
+        "crash_id", F.when(F.col("dense"), F.col("first_id")).otherwise(F.col("near_id")).alias("near_id"), "dense"
     ).distinct()
     links = reduce(DataFrame.union, [
-        near_core.join(cores, "crash_id", "left_semi"),
+        # Two places outside dense cubes found each other; one of their two links will do.
+        near_core.where("dense OR crash_id < near_id").drop("dense").join(cores, "crash_id", "left_semi"),
         dense.select("crash_id", "first_id").distinct(),
         _linked_cubes(dense, near, side),
     ])
@@ -100,9 +115,11 @@ def crash_clusters(crashes: DataFrame, metres: float = 100.0, least: int = 5) ->
 def _linked_cubes(dense: DataFrame, near: float, side: float) -> DataFrame:
     """First crashes of each two dense cubes that hold crashes near each other."""
     cubes = dense.select("cube", "first_id").distinct()
+    looking = _reaching(cubes.toDF("cube_a", "a"), lambda a: F.col("cube_a")[a] - 2, lambda a: F.col("cube_a")[a] + 2)
+    beside = reduce(Column.__and__, [F.abs(F.col("cube_a")[a] - F.col("cube_b")[a]) <= 2 for a in AXES])
     open_pairs = (
-        cubes.select(F.col("first_id").alias("a"), F.col("cube").alias("cube_a"), _around("cube", 2).alias("cube"))
-        .join(cubes.withColumnRenamed("first_id", "b"), "cube").withColumnRenamed("cube", "cube_b").where("cube_a < cube_b")
+        looking.join(shuffled(_filed(cubes).withColumnsRenamed({"cube": "cube_b", "first_id": "b"})), BLOCKS)
+        .where(beside & F.expr("cube_a < cube_b")).drop(*BLOCKS)
     )
     found = []
     while True:

@@ -11,6 +11,7 @@ import pytest
 from builders import table
 
 from crashframe import jobs
+from crashframe.plans import clusters
 from crashframe.plans.clusters import crash_clusters
 from crashframe.sources.tables import read_table
 
@@ -60,3 +61,19 @@ def test_crowded_places_stretches_of_road_and_odd_rows(spark, seed):
     want = all_pairs(rows)
     assert found(crash_clusters(crashes)) == want and len(set(want.values())) > 2
     assert crash_clusters(crashes.limit(0)).collect() == []
+
+
+def test_scattered_crashes_are_not_copied_to_every_cube_around_them(spark, monkeypatch):
+    copies = []
+
+    def counted(rows, *bounds):
+        reaching = reach(rows, *bounds)
+        copies.append((rows.count(), reaching.count()))
+        return reaching
+
+    reach = clusters._reaching
+    monkeypatch.setattr(clusters, "_reaching", counted)
+    rng = random.Random(3)
+    crashes = table(spark, "crashes", [{"crash_id": n, "latitude": rng.uniform(-80, 80), "longitude": rng.uniform(-180, 180)} for n in range(500)])
+    assert crash_clusters(crashes).collect() == []
+    assert copies[0][0] == 500 and copies[0][1] < 6 * 500
